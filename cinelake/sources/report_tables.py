@@ -9,6 +9,8 @@ writing a batch id again replaces that batch's rows instead of adding to them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,25 @@ class CatalogReportStore:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
 
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Store ``df`` as micro-batch ``batch_id`` of ``table``, replacing an earlier delivery."""
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if not df.sparkSession.catalog.tableExists(f"{self.database}.{table}"):
-            rows.limit(0).write.format("parquet").partitionBy("batch_id").saveAsTable(self.name(table))
-        columns = df.sparkSession.table(self.name(table)).columns
-        (
-            rows.select(*columns)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name(table), overwrite=True)
-        )
+        """Store ``df`` as micro-batch ``batch_id`` of ``table``, replacing an earlier delivery.
+
+        The table is partitioned by ``batch_id``; each write names its partition, so it
+        replaces that batch's rows and leaves every other batch as it was.
+        """
+        session = df.sparkSession
+        if not session.catalog.tableExists(f"{self.database}.{table}"):
+            empty = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).limit(0)
+            empty.write.format("parquet").partitionBy("batch_id").saveAsTable(self.name(table))
+        view = f"_batch_rows_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(view)
+        try:
+            columns = ", ".join(f"`{c}`" for c in df.columns)
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (batch_id = {int(batch_id)}) "
+                f"SELECT {columns} FROM `{view}`"
+            )
+        finally:
+            session.catalog.dropTempView(view)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
