@@ -1,9 +1,12 @@
 """Text classifiers: spoiler reviews, and Fresh versus Rotten critic reviews.
 
-Both use the same Spark ML model: words of the text are hashed into a sparse vector,
-weighted by inverse document frequency, and fed to a logistic regression. Training runs
-distributed over the training rows; the fitted model is saved so that new reviews can be
-scored later without training again.
+Both use the same Spark ML model: the words a text contains become a sparse 0/1 vector
+over a vocabulary of words seen in at least a few training texts, and an L1-regularised
+logistic regression learns which words matter. The L1 penalty keeps the few telling words
+(plot reveals for spoilers, praise and pans for critics) and drops the long tail of names
+and rare words. Training runs distributed over the training rows; the vocabulary is
+capped, so only a bounded word list ever reaches the driver. The fitted model is saved so
+that new reviews can be scored later without training again.
 """
 
 from __future__ import annotations
@@ -11,27 +14,34 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 1 << 18
+# Most words the vocabulary keeps, and how many training texts must contain a word.
+VOCABULARY_SIZE = 1 << 18
+MIN_TEXTS_PER_WORD = 5
 
 
-def text_classifier(text_col: str, label_col: str, features: int = HASHED_FEATURES) -> Pipeline:
+def text_classifier(text_col: str, label_col: str, vocabulary: int = VOCABULARY_SIZE) -> Pipeline:
     """An untrained text model reading ``text_col`` and learning the 0/1 ``label_col``."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"\W+", toLowercase=True),
-            HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features),
-            IDF(inputCol="_counts", outputCol="_features", minDocFreq=2),
+            CountVectorizer(
+                inputCol="_words",
+                outputCol="_features",
+                binary=True,
+                minDF=float(MIN_TEXTS_PER_WORD),
+                vocabSize=vocabulary,
+            ),
             LogisticRegression(
                 featuresCol="_features",
                 labelCol=label_col,
-                maxIter=100,
+                maxIter=30,
                 regParam=0.02,
-                elasticNetParam=0.0,
+                elasticNetParam=1.0,
                 probabilityCol="_probability",
                 rawPredictionCol="_raw",
                 predictionCol="_prediction",
