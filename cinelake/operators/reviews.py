@@ -36,19 +36,20 @@ def rating_by_spoiler(clean_reviews: DataFrame) -> DataFrame:
     return clean_reviews.groupBy("is_spoiler").agg(F.avg(review_rating(clean_reviews)).alias("avg_rating"))
 
 
-def user_activity(clean_reviews: DataFrame) -> DataFrame:
+def user_activity(clean_reviews: DataFrame, ordered: bool = True) -> DataFrame:
     """One row per clean review: its user and that user's number of clean reviews.
 
-    Reviews without a user get a count of 0. Presented by count, highest first.
+    Reviews without a user get a count of 0. With ``ordered``, presented by count, highest
+    first; the sort key ends in the copy number, so even a hot user's rows spread evenly
+    over the range partitions of the sort.
     """
     counted = clean_reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("user_id").alias("user_count")
     )
-    return (
-        expand_counts(counted, "_rows")
-        .orderBy(F.desc("user_count"), "user_id", "_chunk", "_copy")
-        .select("user_id", "user_count")
-    )
+    expanded = expand_counts(counted, "_rows")
+    if ordered:
+        expanded = expanded.orderBy(F.desc("user_count"), "user_id", "_chunk", "_copy")
+    return expanded.select("user_id", "user_count")
 
 
 def user_review_counts(clean_reviews: DataFrame) -> DataFrame:
@@ -60,12 +61,12 @@ def user_review_counts(clean_reviews: DataFrame) -> DataFrame:
     )
 
 
-def running_rating_bounds(clean_reviews: DataFrame) -> DataFrame:
+def running_rating_bounds(clean_reviews: DataFrame, ordered: bool = True) -> DataFrame:
     """Per clean review: the movie's lowest rating and the review's own, compared as text.
 
     Ratings keep their text type, so '10' sorts before '2'. A review without a rating gets
-    NULL for both. Reviews without a movie form one group. Presented by own rating, highest
-    first.
+    NULL for both. Reviews without a movie form one group. With ``ordered``, presented by
+    own rating, highest first.
     """
     per_rating = clean_reviews.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("_rows"))
     lowest = F.min("rating").over(Window.partitionBy("movie_id"))
@@ -75,11 +76,10 @@ def running_rating_bounds(clean_reviews: DataFrame) -> DataFrame:
         F.col("rating").alias("best_rating"),
         "_rows",
     )
-    return (
-        expand_counts(bounds, "_rows")
-        .orderBy(F.desc("best_rating"), "movie_id", "_chunk", "_copy")
-        .select("movie_id", "worst_rating", "best_rating")
-    )
+    expanded = expand_counts(bounds, "_rows")
+    if ordered:
+        expanded = expanded.orderBy(F.desc("best_rating"), "movie_id", "_chunk", "_copy")
+    return expanded.select("movie_id", "worst_rating", "best_rating")
 
 
 def rating_extremes(clean_reviews: DataFrame) -> DataFrame:
@@ -92,51 +92,47 @@ def rating_extremes(clean_reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_by_year(clean_movies: DataFrame) -> DataFrame:
+def rating_by_year(clean_movies: DataFrame, ordered: bool = True) -> DataFrame:
     """Mean listed rating per release year, ascending; unreadable dates form the NULL year."""
-    return (
-        clean_movies.groupBy(release_year(F.col("release_date")).alias("year"))
-        .agg(F.avg("rating").alias("avg_rating"))
-        .orderBy("year")
+    result = clean_movies.groupBy(release_year(F.col("release_date")).alias("year")).agg(
+        F.avg("rating").alias("avg_rating")
     )
+    return result.orderBy("year") if ordered else result
 
 
-def movie_review_stats(clean_reviews: DataFrame) -> DataFrame:
+def movie_review_stats(clean_reviews: DataFrame, ordered: bool = True) -> DataFrame:
     """Review count and mean numeric rating per movie, most reviewed first.
 
     The count covers reviews with a movie, rated or not, so the NULL-movie group counts 0.
     """
-    return (
-        clean_reviews.groupBy("movie_id")
-        .agg(
-            F.avg(review_rating(clean_reviews)).alias("avg_rating"),
-            F.count("movie_id").alias("comment_count"),
-        )
-        .orderBy(F.desc("comment_count"))
+    result = clean_reviews.groupBy("movie_id").agg(
+        F.avg(review_rating(clean_reviews)).alias("avg_rating"),
+        F.count("movie_id").alias("comment_count"),
     )
+    return result.orderBy(F.desc("comment_count")) if ordered else result
 
 
-def _rating_by_runtime(clean_movies: DataFrame, minutes: Column) -> DataFrame:
-    return (
+def _rating_by_runtime(clean_movies: DataFrame, minutes: Column, ordered: bool) -> DataFrame:
+    result = (
         clean_movies.groupBy(duration_group(minutes).alias("duration_group"))
         .agg(F.avg("rating").alias("avg_rating"))
         .dropna(how="any")
-        .orderBy(F.desc("duration_group"))
     )
+    return result.orderBy(F.desc("duration_group")) if ordered else result
 
 
-def rating_by_runtime(clean_movies: DataFrame) -> DataFrame:
+def rating_by_runtime(clean_movies: DataFrame, ordered: bool = True) -> DataFrame:
     """Mean listed rating per runtime rounded up to 15 minutes, longest first.
 
     Only runtimes written exactly '<H>h <M>min' count; groups or means that are NULL are
     dropped.
     """
-    return _rating_by_runtime(clean_movies, runtime_minutes(F.col("duration")))
+    return _rating_by_runtime(clean_movies, runtime_minutes(F.col("duration")), ordered)
 
 
-def rating_by_runtime_all_forms(clean_movies: DataFrame) -> DataFrame:
+def rating_by_runtime_all_forms(clean_movies: DataFrame, ordered: bool = True) -> DataFrame:
     """As :func:`rating_by_runtime`, also reading '<H>h' and '<M>min' and padded text."""
-    return _rating_by_runtime(clean_movies, runtime_minutes_any_form(F.col("duration")))
+    return _rating_by_runtime(clean_movies, runtime_minutes_any_form(F.col("duration")), ordered)
 
 
 def genre_ratings(clean_movies: DataFrame) -> DataFrame:

@@ -79,15 +79,18 @@ def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], cl
 
 
 def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame) -> dict[str, DataFrame]:
-    """The nine dashboard reports, keyed by their report table."""
+    """The nine dashboard reports, keyed by their report table.
+
+    SQL tables keep no row order, so the reports are not sorted before they are stored.
+    """
     return {
         "spoiler_percentage": reviews.spoiler_share(clean_reviews),
         "average_rating_spoilers": reviews.rating_by_spoiler(clean_reviews),
-        "user_activity": reviews.user_activity(clean_reviews),
-        "best_and_worst": reviews.running_rating_bounds(clean_reviews),
-        "ratings_by_year": reviews.rating_by_year(clean_movies),
-        "comments_by_movie": reviews.movie_review_stats(clean_reviews),
-        "duration_ratings": reviews.rating_by_runtime(clean_movies),
+        "user_activity": reviews.user_activity(clean_reviews, ordered=False),
+        "best_and_worst": reviews.running_rating_bounds(clean_reviews, ordered=False),
+        "ratings_by_year": reviews.rating_by_year(clean_movies, ordered=False),
+        "comments_by_movie": reviews.movie_review_stats(clean_reviews, ordered=False),
+        "duration_ratings": reviews.rating_by_runtime(clean_movies, ordered=False),
         "average_ratings": reviews.rating_by_genre(clean_movies),
         "client_profesional_ratings": reviews.review_vs_listed_rating(clean_reviews, clean_movies),
     }
