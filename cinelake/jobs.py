@@ -334,7 +334,7 @@ def stream_reviews_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = live.window_type_counts(_decoded_feed(spark, data_dir), name="count")
-    return _snapshot(spark, counts, "ratng_avg_rt", shape=live.reference_fresh_windows)
+    return _snapshot(spark, counts, "ratng_avg_rt", shape=live.dashboard_fresh_windows)
 
 
 def stream_latest_fresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def fresh_window_counts_watermarked(decoded: DataFrame, lateness: str = DEFAULT_
     return fresh_window_counts(decoded.withWatermark("timestamp", lateness))
 
 
-def reference_fresh_windows(snapshot: DataFrame, k: int = WINDOW_LIMIT) -> DataFrame:
+def dashboard_fresh_windows(snapshot: DataFrame, k: int = WINDOW_LIMIT) -> DataFrame:
     """The dashboard's window table: groups ordered by type (descending) then window start
     (newest first), cut to ``k``, and only then restricted to Fresh.
 

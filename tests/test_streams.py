@@ -113,7 +113,7 @@ def test_sliding_windows_and_late_records(spark, scratch):
     early = [(None, body, "t", 0, 0, t0 + timedelta(seconds=30), 0)]
     late = [(None, body, "t", 0, 1, t0 + timedelta(hours=2), 0), (None, body, "t", 0, 2, t0 + timedelta(seconds=45), 0)]
     feed, reports = f"{scratch}/feed", store(spark, scratch)
-    sink = SnapshotSink(reports, "fresh", shape=live.reference_fresh_windows)
+    sink = SnapshotSink(reports, "fresh", shape=live.dashboard_fresh_windows)
     for rows in (early, late):
         spark.createDataFrame(rows, CRITIC_MESSAGES).write.mode("append").parquet(feed)
         counts = live.window_type_counts(decoded_stream(spark, feed), name="count")
@@ -125,7 +125,7 @@ def test_sliding_windows_and_late_records(spark, scratch):
     assert len(windows) == 4
 
 
-def test_reference_window_cut_happens_before_the_fresh_filter(spark):
+def test_dashboard_window_cut_happens_before_the_fresh_filter(spark):
     t0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
     rows = []
     for i, kind in enumerate(["Rotten"] * 4 + ["Fresh"] * 3):
@@ -133,7 +133,7 @@ def test_reference_window_cut_happens_before_the_fresh_filter(spark):
         rows.append((None, body, "t", 0, i, t0 + timedelta(minutes=i), 0))
     decoded = messages.decode_messages(spark.createDataFrame(rows, CRITIC_MESSAGES))
     counts = live.window_type_counts(decoded, name="count")
-    shown = live.reference_fresh_windows(counts).collect()
+    shown = live.dashboard_fresh_windows(counts).collect()
     assert len(shown) == 2
     assert all(r.review_type == "Fresh" for r in shown)
     newest = live.latest_windows(live.fresh_window_counts(decoded), k=3).collect()
