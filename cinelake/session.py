@@ -14,6 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Stream state lives in RocksDB on local executor disk, with changes logged to the
+    # checkpoint, so large running counts neither fill the JVM heap nor are lost with an
+    # executor.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -6,6 +6,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cinelake.operators import messages
 from cinelake.schemas import CRITIC_FIELDS, CRITIC_MESSAGES
@@ -93,3 +94,15 @@ def test_lateness_of_hand_built_feed(spark):
     df = spark.createDataFrame(rows, CRITIC_MESSAGES)
     report = messages.late_message_report(df, block=2).orderBy("partition").collect()
     assert [tuple(r) for r in report] == [(1, 7, 3, 30.0), (2, 1, 0, 0.0)]
+
+
+def test_undecodable_text_matches_utf8_replacement_on_whole_table(spark, odd):
+    path = f"{odd}/critic_messages.parquet"
+    got = {(r.partition, r.offset): r.value_text for r in messages.undecodable_messages(spark.read.parquet(path)).collect()}
+    assert got
+    values = {(r["partition"], r["offset"]): r["value"] for r in pq.read_table(path).to_pylist()}
+    for key, text in got.items():
+        assert text == values[key].decode("utf-8", errors="replace")
+    decoded = messages.decode_messages(spark.read.parquet(path))
+    assert decoded.count() == len(values)
+    assert decoded.where(F.col("rotten_tomatoes_link").isNull()).count() == len(got)
