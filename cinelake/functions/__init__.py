@@ -6,6 +6,7 @@ behave the same whether ANSI mode is on or off.
 
 from cinelake.functions.parsing import (
     critic_month,
+    critic_score_fraction,
     decimal_number,
     duration_group,
     release_year,
@@ -18,6 +19,7 @@ from cinelake.functions.rows import null_count
 
 __all__ = [
     "critic_month",
+    "critic_score_fraction",
     "decimal_number",
     "duration_group",
     "null_count",

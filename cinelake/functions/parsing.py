@@ -109,3 +109,27 @@ def critic_month(text: Column) -> Column:
     """'yyyy-MM' of a critic-review date written 'yyyy-MM-dd' that names a real day."""
     valid = text.rlike(ISO_DATE_TEXT) & text.try_cast("date").isNotNull()
     return F.when(valid, F.substring(text, 1, 7))
+
+
+# Letter grades from lowest to highest; a grade's score is its position over the top position.
+LETTER_GRADES = ["F", "D-", "D", "D+", "C-", "C", "C+", "B-", "B", "B+", "A-", "A", "A+"]
+
+FRACTION_TEXT = r"^([0-9]+([.][0-9]+)?)/([0-9]+([.][0-9]+)?)$"
+
+
+def critic_score_fraction(score: Column) -> Column:
+    """A critic's score on a 0..1 scale, from a fraction ('3/5', '3.5/5', '7/10') or a letter
+    grade ('B+'), after trimming spaces.
+
+    Fractions above 1 or over 0, and bare numbers (whose scale is unknown), give NULL.
+    """
+    trimmed = F.trim(score)
+    top = F.lit(float(len(LETTER_GRADES) - 1))
+    grade = F.array_position(F.array(*[F.lit(g) for g in LETTER_GRADES]), trimmed)
+    numerator = F.regexp_extract(trimmed, FRACTION_TEXT, 1).try_cast("double")
+    denominator = F.regexp_extract(trimmed, FRACTION_TEXT, 3).try_cast("double")
+    fraction = F.when(trimmed.rlike(FRACTION_TEXT) & (denominator > 0), numerator / denominator)
+    return (
+        F.when(grade > 0, (grade - 1) / top)
+        .when((fraction >= 0) & (fraction <= 1), fraction)
+    )

@@ -223,6 +223,14 @@ def spoiler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.spoiler_classifier(read_table(spark, data_dir, "user_reviews"), model_path)
 
 
+def spoiler_scores_for_unflagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the spoiler model, load it back, and score the reviews left unflagged."""
+    model_path = f"{work_folder(spark, 'models')}/spoiler"
+    reviews_table = read_table(spark, data_dir, "user_reviews")
+    classifiers.spoiler_classifier(reviews_table, model_path)
+    return classifiers.score_unflagged_reviews(classifiers.load_classifier(model_path), reviews_table)
+
+
 def review_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{work_folder(spark, 'models')}/review_type"
     return classifiers.review_type_classifier(read_table(spark, data_dir, "critic_reviews"), model_path)
@@ -263,6 +271,10 @@ def duplicate_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_catalog_links(read_table(spark, data_dir, "movie_catalog"))
 
 
+def critic_score_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    return critics.critic_score_by_publisher(read_table(spark, data_dir, "critic_reviews"))
+
+
 def critic_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return critics.critic_reviews_by_month(read_table(spark, data_dir, "critic_reviews"))
 
@@ -342,6 +354,15 @@ def stream_latest_fresh_windows(spark: SparkSession, data_dir: str) -> DataFrame
     return _snapshot(spark, counts, "latest_fresh_windows", shape=live.latest_windows)
 
 
+def stream_top_reviews_by_publisher_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publisher running counts in update mode: each micro-batch stores only the
+    publishers whose count changed, and reading merges them to the newest count."""
+    counts = live.publisher_counts(_decoded_feed(spark, data_dir))
+    return _upserted(spark, counts, "top_critic_by_publisher_updates", ["publisher_name"]).orderBy(
+        F.desc("top_critic_reviews")
+    )
+
+
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = live.publisher_counts(_decoded_feed(spark, data_dir))
     history = _snapshot(spark, counts, "top_critic_by_publisher_history", mode="history")

@@ -114,3 +114,11 @@ def review_type_classifier(critic_reviews: DataFrame, model_path: str) -> DataFr
 def load_classifier(model_path: str) -> PipelineModel:
     """A model saved by one of the classifiers, ready to score new reviews."""
     return PipelineModel.load(model_path)
+
+
+def score_unflagged_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    """Spoiler probability, from a saved spoiler model, for reviews whose writer left the
+    spoiler flag empty."""
+    unflagged = reviews.where(F.col("is_spoiler").isNull() & _has_text(F.col("review_text")))
+    rows = unflagged.select("movie_id", "user_id", "review_date", "review_text")
+    return positive_probability(model, rows, "spoiler_probability").drop("review_text")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions import critic_month, decimal_number
+from cinelake.functions import critic_month, critic_score_fraction, decimal_number
 
 # The exact text that marks a top critic; 'true' and other spellings do not count.
 TOP_CRITIC = "True"
@@ -84,3 +84,12 @@ def critic_reviews_by_month(critic_reviews: DataFrame) -> DataFrame:
     return critic_reviews.groupBy(
         critic_month(F.col("review_date")).alias("month"), "review_type"
     ).agg(F.count(F.lit(1)).alias("review_count"))
+
+
+def critic_score_by_publisher(critic_reviews: DataFrame) -> DataFrame:
+    """Per publisher: reviews whose score reads as a fraction or letter grade, and their mean
+    score on a 0..1 scale (NULL when none reads)."""
+    score = critic_score_fraction(F.col("review_score"))
+    return critic_reviews.groupBy("publisher_name").agg(
+        F.count(score).alias("scored_reviews"), F.avg(score).alias("mean_score")
+    )

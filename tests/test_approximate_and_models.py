@@ -91,3 +91,11 @@ def test_null_profile_counts_empty_text_and_bytes_only(spark):
     df = spark.createDataFrame([("", b"", [], None), (" ", None, None, 1), (None, b"x", [""], 2)], schema)
     got = {r.column_name: tuple(r)[2:] for r in quality.null_profile({"t": df}).collect()}
     assert got == {"s": (3, 1, 1), "b": (3, 1, 1), "a": (3, 1, 0), "n": (3, 1, 0)}
+
+
+def test_saved_spoiler_model_scores_unflagged_reviews(spark, odd):
+    scored = jobs.spoiler_scores_for_unflagged_reviews(spark, odd)
+    reviews = read_table(spark, odd, "user_reviews")
+    unflagged = reviews.where(F.col("is_spoiler").isNull() & (F.length("review_text") > 0))
+    assert scored.count() == unflagged.count() > 0
+    assert scored.where(F.col("spoiler_probability").between(0, 1)).count() == scored.count()

@@ -157,3 +157,11 @@ def test_dedupe_counts_copies_with_nulls_equal(spark):
         review_insights.dedupe_user_reviews(raw).collect(),
         [("d", "tt1", None, True, "t", "5", "s", 3), ("d", "tt1", None, True, "t ", "5", "s", 1)],
     )
+
+
+def test_critic_scores_on_one_scale(spark):
+    texts = ["3/5", " 7/10 ", "3.5/4", "A+", "F", "B+", "4", "6/5", "1/0", "b+", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.s for r in df.select(parsing.critic_score_fraction(F.col("t")).alias("s")).collect()]
+    assert got[:6] == [0.6, 0.7, 0.875, 1.0, 0.0, 9 / 12]
+    assert got[6:] == [None] * 6

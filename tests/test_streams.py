@@ -160,3 +160,15 @@ def test_distinct_messages_drop_resent_copies(spark, odd, scratch):
     landing.land_distinct_messages(read_message_files(spark, feed, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
     expected = messages.decode_messages(table.dropDuplicates(["value", "timestamp"]))
     assert_same_rows(landing.read_distinct_messages(spark, f"{scratch}/out").collect(), expected.collect())
+
+
+def test_upserted_publisher_counts_equal_batch(spark, odd, scratch):
+    table = spark.read.parquet(f"{odd}/critic_messages.parquet")
+    feed, reports = f"{scratch}/feed", store(spark, scratch)
+    log = UpsertLog(reports, "publishers", ["publisher_name"])
+    offer(spark, table, feed, [0])
+    run_upsert_report(live.publisher_counts(decoded_stream(spark, feed)), log, f"{scratch}/ck")
+    offer(spark, table, feed, [1, 2])
+    run_upsert_report(live.publisher_counts(decoded_stream(spark, feed)), log, f"{scratch}/ck")
+    expected = critics.top_critic_reviews_by_publisher(messages.decode_messages(table))
+    assert_same_rows(log.read().collect(), expected.collect())
