@@ -51,15 +51,16 @@ def decodable(value: Column) -> Column:
     return _parsed(value)[1]
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight critic-review fields and the record time of every message, copies included.
 
     ``review_score`` becomes the integer part of a decimal number, or NULL. Other fields
-    stay text, with empty fields kept as ''. Works on a batch table and on a stream.
+    stay text, with empty fields kept as ''. Columns named in ``keep`` are carried along.
+    Works on a batch table and on a stream.
     """
     record, ok = _parsed(F.col("value"))
     fields = [F.when(ok, record[name]).alias(name) for name in CRITIC_FIELDS]
-    decoded = messages.select(*fields, "timestamp")
+    decoded = messages.select(*fields, "timestamp", *keep)
     return decoded.withColumn("review_score", whole_number_part(F.col("review_score")))
 
 

@@ -1,14 +1,16 @@
 """Landing the raw feed in the lake, and a de-duplicated decoded copy of it.
 
-Both write through Spark's file sink, whose commit log makes every micro-batch land
-exactly once: a batch replayed after a failure or restart overwrites nothing and adds
-nothing. Readers see only committed batches.
+The raw feed lands through Spark's file sink, whose commit log makes every micro-batch
+land exactly once: a batch replayed after a failure or restart adds nothing, and readers
+see only committed batches. The de-duplicated copy lands through ``foreachBatch`` into
+one folder per batch id, which a replay of that batch replaces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from cinelake.operators.messages import decode_messages
 from cinelake.streaming.sinks import run_available
@@ -32,26 +34,56 @@ def read_landed_feed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*RAW_FEED_COLUMNS)
 
 
-def distinct_messages(messages: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Decoded messages with re-sent copies dropped: one row per distinct (value, timestamp).
+def event_hour() -> F.Column:
+    return F.floor(F.unix_seconds(F.col("timestamp")) / 3600)
 
-    Without ``lateness`` every message ever seen stays in the de-duplication state. With
-    it, a watermark lets the state forget messages older than ``lateness`` behind the
-    newest record (and drops copies or messages arriving later than that).
-    """
-    if lateness:
-        messages = messages.withWatermark("timestamp", lateness)
-    return decode_messages(messages.dropDuplicates(["value", "timestamp"]))
 
+class DistinctMessageLog:
+    """A ``foreachBatch`` writer keeping one decoded row per distinct (value, timestamp).
 
-def land_distinct_messages(messages: DataFrame, target: str, checkpoint: str, lateness: str | None = None) -> None:
-    writer = distinct_messages(messages, lateness).writeStream.format("parquet").outputMode("append").option(
-        "path", target
-    )
+    Each micro-batch is first collapsed to its distinct messages by a batch aggregation,
+    which merges copies inside every task before anything is shuffled: a message re-sent a
+    million times costs one row per task, not a million rows in one task. The survivors are
+    anti-joined with the messages earlier batches landed, read only for the event hours
+    this batch spans (copies share their timestamp, so they share their hour). Batch ``b``
+    lands in the folder ``batch_id=b`` under ``target``, foldered by event hour; a batch
+    delivered again replaces its folder, and the anti-join only looks at earlier batches.
+    """
+
+    KEYS = ["value", "timestamp"]
+
+    def __init__(self, target: str):
+        self.target = target
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*self.KEYS).distinct().withColumn("hour", event_hour())
+        span = fresh.agg(F.min("hour").alias("low"), F.max("hour").alias("high")).first()
+        if span.low is None:
+            return
+        earlier = self._earlier(batch.sparkSession, batch_id, span.low, span.high)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select(*self.KEYS, "hour"), [*self.KEYS, "hour"], "left_anti")
+        rows = decode_messages(fresh, keep=("value", "hour"))
+        rows.write.mode("overwrite").partitionBy("hour").parquet(f"{self.target}/batch_id={batch_id}")
+
+
+    def _earlier(self, spark: SparkSession, batch_id: int, low: int, high: int) -> DataFrame | None:
+        """Messages landed by batches before ``batch_id`` within hours low..high, if any landed."""
+        if batch_id == 0:
+            return None
+        try:
+            landed = spark.read.parquet(self.target)
+        except AnalysisException:
+            return None
+        return landed.where((F.col("batch_id") < batch_id) & F.col("hour").between(low, high))
+
+
+def land_distinct_messages(messages: DataFrame, target: str, checkpoint: str) -> None:
+    """Land the decoded distinct messages of everything arrived under ``target``."""
+    writer = messages.writeStream.foreachBatch(DistinctMessageLog(target))
     run_available(writer, checkpoint)
 
 
 def read_distinct_messages(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
+    """The landed distinct messages: the eight decoded fields and the record time."""
+    return spark.read.parquet(target).drop("value", "hour", "batch_id")

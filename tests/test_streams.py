@@ -172,3 +172,19 @@ def test_upserted_publisher_counts_equal_batch(spark, odd, scratch):
     run_upsert_report(live.publisher_counts(decoded_stream(spark, feed)), log, f"{scratch}/ck")
     expected = critics.top_critic_reviews_by_publisher(messages.decode_messages(table))
     assert_same_rows(log.read().collect(), expected.collect())
+
+
+def test_distinct_messages_collapse_a_hot_group_of_copies(spark, scratch):
+    t0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    hot = str({"critic_name": "hot", "review_type": "Fresh"}).encode()
+    other = str({"critic_name": "other"}).encode()
+    first = [(None, hot, "t", i % 3, i, t0, 0) for i in range(600)] + [(None, other, "t", 0, 1000, t0, 0)]
+    second = [(None, hot, "t", i % 3, 2000 + i, t0, 0) for i in range(300)] + [(None, other, "t", 0, 3000, t0 + timedelta(hours=5), 0)]
+    feed = f"{scratch}/feed"
+    spark.createDataFrame([], CRITIC_MESSAGES).write.mode("append").parquet(feed)
+    landing.land_distinct_messages(read_message_files(spark, feed), f"{scratch}/out", f"{scratch}/ck")
+    for rows in (first, second):
+        spark.createDataFrame(rows, CRITIC_MESSAGES).write.mode("append").parquet(feed)
+        landing.land_distinct_messages(read_message_files(spark, feed), f"{scratch}/out", f"{scratch}/ck")
+    got = landing.read_distinct_messages(spark, f"{scratch}/out").select("critic_name", "timestamp").collect()
+    assert_same_rows(got, [("hot", t0), ("other", t0), ("other", t0 + timedelta(hours=5))])
