@@ -22,23 +22,53 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(128 << 20),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+# Shuffle input each reduce task should handle before adaptive execution merges
+# partitions; small enough to sort in memory on a typical 4-8 GB executor core share.
+SHUFFLE_BYTES_PER_PARTITION = 256 << 20
+
+
+def shuffle_partitions_for(shuffle_bytes: int, total_cores: int) -> int:
+    """Shuffle partitions for jobs whose largest shuffle writes ``shuffle_bytes``: enough that
+    each partition stays near ``SHUFFLE_BYTES_PER_PARTITION`` (so sorts and hash tables fit
+    without heavy spill), and at least two waves of the cluster's cores.
+
+    The largest shuffles here are the per-review reports sorted for presentation, about
+    the size of the review columns they carry; aggregations shuffle far less after their
+    map-side combine. Adaptive execution coalesces what turns out smaller, so erring high
+    is cheap."""
+    by_size = -(-shuffle_bytes // SHUFFLE_BYTES_PER_PARTITION)
+    return max(2 * total_cores, by_size)
+
+
 def create_session(
     app_name: str = "cinelake",
     master: str | None = None,
     conf: dict[str, str] | None = None,
+    shuffle_bytes: int | None = None,
+    total_cores: int | None = None,
 ) -> SparkSession:
-    """Build (or reuse) a session with the settings the reports are tuned for."""
+    """Build (or reuse) a session with the settings the reports are tuned for.
+
+    Given the expected largest shuffle and the cluster's cores, the shuffle partition count is
+    sized by :func:`shuffle_partitions_for`; set it before a stream first starts, because a
+    stream keeps the count its checkpoint was created with.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = {}
+    if shuffle_bytes is not None and total_cores:
+        sized["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(shuffle_bytes, total_cores))
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -2,7 +2,11 @@
 
 A landing reads a source under a declared schema, replaces the zone's copy and returns the
 landed rows read back, so callers see exactly what a later job will read. Writes are
-whole-folder overwrites: a rerun leaves one copy, never two.
+whole-folder overwrites: a rerun leaves one copy, never two. A target folder therefore
+belongs to its dataset alone; pass a zone path, never a folder holding anything else.
+
+JSON lines split at any line, so a large source file is read by many tasks. CSV records
+may span lines, so each CSV file is read by one task: land large CSV sources as many files.
 """
 
 from __future__ import annotations

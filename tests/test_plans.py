@@ -57,3 +57,10 @@ def test_reviews_are_aggregated_before_the_listing_join(spark, sf001):
     plan = plan_text(jobs.review_vs_listed_rating(spark, sf001))
     assert plan.index("Join") < plan.index("HashAggregate")
     assert "partial_avg" in plan
+
+
+def test_shuffle_partitions_follow_data_size():
+    from cinelake.session import SHUFFLE_BYTES_PER_PARTITION, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 << 20, 8) == 16
+    assert shuffle_partitions_for(1000 * SHUFFLE_BYTES_PER_PARTITION, 8) == 1000
