@@ -2,12 +2,16 @@
 
 Every step overwrites its outputs, so rerunning a step, or the whole refresh, leaves one
 copy of each dataset. Each step finishes its writes before it returns, and the next step
-reads what the previous one wrote.
+reads what the previous one wrote. Within a step the datasets are independent, so their
+Spark jobs are submitted together from a few threads and share the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,22 @@ REPORT_TABLES = [
 ]
 
 
+# Spark jobs a step submits at once.
+PARALLEL_JOBS = 4
+
+T = TypeVar("T")
+
+
+def run_together(tasks: dict[str, Callable[[], T]], parallel: int = PARALLEL_JOBS) -> dict[str, T]:
+    """Run independent job-submitting callables on ``parallel`` threads; results by name.
+
+    The first failure is raised once every submitted task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def row_counts(datasets: dict[str, DataFrame], name_col: str = "dataset") -> DataFrame:
     """One row per dataset with its row count, each counted by a distributed aggregation."""
     counts = [
@@ -50,12 +70,12 @@ def row_counts(datasets: dict[str, DataFrame], name_col: str = "dataset") -> Dat
 
 def land_raw_zone(spark: SparkSession, sources: dict[str, str], raw_root: str) -> dict[str, DataFrame]:
     """Land each source file set (name -> path) under ``raw_root``; return the landed tables."""
-    landed = {}
-    for name, path in sources.items():
+    def landing(name: str, path: str) -> Callable[[], DataFrame]:
         kind, schema = SOURCE_FORMATS[name]
         land = land_json if kind == "json" else land_csv
-        landed[name] = land(spark, path, f"{raw_root}/{name}", schema)
-    return landed
+        return lambda: land(spark, path, f"{raw_root}/{name}", schema)
+
+    return run_together({name: landing(name, path) for name, path in sources.items()})
 
 
 def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], clean_root: str,
@@ -70,12 +90,13 @@ def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], cl
         "movies": cleaning.clean_movie_details(raw["movie_details"]),
         "catalog": cleaning.promote_movie_catalog(raw["movie_catalog"]),
     }
-    cleaning.rejected_user_reviews(raw["user_reviews"]).write.mode("overwrite").parquet(
-        f"{quarantine_root}/reviews"
-    )
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{clean_root}/{name}")
-    return {name: spark.read.parquet(f"{clean_root}/{name}") for name in outputs}
+    targets = {name: f"{clean_root}/{name}" for name in outputs}
+    writes = {name: (lambda df=df, path=targets[name]: df.write.mode("overwrite").parquet(path))
+              for name, df in outputs.items()}
+    rejected = cleaning.rejected_user_reviews(raw["user_reviews"])
+    writes["rejected"] = lambda: rejected.write.mode("overwrite").parquet(f"{quarantine_root}/reviews")
+    run_together(writes)
+    return {name: spark.read.parquet(path) for name, path in targets.items()}
 
 
 def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame) -> dict[str, DataFrame]:
@@ -100,8 +121,8 @@ def curated_batch_reports(spark: SparkSession, clean_root: str, store: CatalogRe
     """Read the clean zone, replace the nine report tables, and return them as stored."""
     clean_reviews = spark.read.parquet(f"{clean_root}/reviews")
     clean_movies = spark.read.parquet(f"{clean_root}/movies")
-    for table, report in batch_reports(clean_reviews, clean_movies).items():
-        store.replace(table, report)
+    reports = batch_reports(clean_reviews, clean_movies)
+    run_together({table: (lambda t=table, r=report: store.replace(t, r)) for table, report in reports.items()})
     return {table: store.read(table) for table in REPORT_TABLES}
 
 
