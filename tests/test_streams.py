@@ -108,6 +108,7 @@ def test_window_streams_equal_batch(spark, odd, scratch):
 
 
 def test_sliding_windows_and_late_records(spark, scratch):
+    # Made-up feed: an early record, then a much later one and a late one.
     t0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
     body = b"{'review_type': 'Fresh', 'top_critic': 'True'}"
     early = [(None, body, "t", 0, 0, t0 + timedelta(seconds=30), 0)]
@@ -175,6 +176,7 @@ def test_upserted_publisher_counts_equal_batch(spark, odd, scratch):
 
 
 def test_distinct_messages_collapse_a_hot_group_of_copies(spark, scratch):
+    # Made-up feed: one message re-sent hundreds of times, in two arrivals.
     t0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
     hot = str({"critic_name": "hot", "review_type": "Fresh"}).encode()
     other = str({"critic_name": "other"}).encode()
