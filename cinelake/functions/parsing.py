@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (the very end of the text), so a trailing line break never matches.
+
 # A decimal number: optional sign, then digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Release dates: a year, a year and month, or a full date; month and day may have one digit.
-YEAR_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?$"
+YEAR_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?\z"
 
 # Runtimes written as hours and minutes, hours alone, or minutes alone.
-HOURS_MINUTES_TEXT = r"^([0-9]+)h ([0-9]+)min$"
-HOURS_TEXT = r"^([0-9]+)h$"
-MINUTES_TEXT = r"^([0-9]+)min$"
+HOURS_MINUTES_TEXT = r"^([0-9]+)h ([0-9]+)min\z"
+HOURS_TEXT = r"^([0-9]+)h\z"
+MINUTES_TEXT = r"^([0-9]+)min\z"
 
 # English month names as user-review dates spell them ('9 May 2003').
 MONTH_NAMES = [
@@ -35,9 +37,9 @@ MONTH_NAMES = [
     "November",
     "December",
 ]
-REVIEW_DATE_TEXT = r"^([0-9]{1,2}) (" + "|".join(MONTH_NAMES) + r") ([0-9]{4})$"
+REVIEW_DATE_TEXT = r"^([0-9]{1,2}) (" + "|".join(MONTH_NAMES) + r") ([0-9]{4})\z"
 
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def decimal_number(text: Column) -> Column:
@@ -114,7 +116,7 @@ def critic_month(text: Column) -> Column:
 # Letter grades from lowest to highest; a grade's score is its position over the top position.
 LETTER_GRADES = ["F", "D-", "D", "D+", "C-", "C", "C+", "B-", "B", "B+", "A-", "A", "A+"]
 
-FRACTION_TEXT = r"^([0-9]+([.][0-9]+)?)/([0-9]+([.][0-9]+)?)$"
+FRACTION_TEXT = r"^([0-9]+([.][0-9]+)?)/([0-9]+([.][0-9]+)?)\z"
 
 
 def critic_score_fraction(score: Column) -> Column:
