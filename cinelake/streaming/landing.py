@@ -3,7 +3,7 @@
 The raw feed lands through Spark's file sink, whose commit log makes every micro-batch
 land exactly once: a batch replayed after a failure or restart adds nothing, and readers
 see only committed batches. The de-duplicated copy lands through ``foreachBatch`` into
-one folder per batch id, which a replay of that batch replaces.
+folders per event hour and batch id, which a replay of that batch replaces.
 """
 
 from __future__ import annotations
@@ -44,10 +44,10 @@ class DistinctMessageLog:
     Each micro-batch is first collapsed to its distinct messages by a batch aggregation,
     which merges copies inside every task before anything is shuffled: a message re-sent a
     million times costs one row per task, not a million rows in one task. The survivors are
-    anti-joined with the messages earlier batches landed, read only for the event hours
-    this batch spans (copies share their timestamp, so they share their hour). Batch ``b``
-    lands in the folder ``batch_id=b`` under ``target``, foldered by event hour; a batch
-    delivered again replaces its folder, and the anti-join only looks at earlier batches.
+    anti-joined with the messages earlier batches landed in the same event hours (copies
+    share their timestamp, so they share their hour). Rows land under ``target`` foldered
+    as ``hour=h/batch_id=b``, so a batch reads only the hour folders it spans, however long
+    the stream has run; a batch delivered again replaces its own folders and nothing else.
     """
 
     KEYS = ["value", "timestamp"]
@@ -63,19 +63,24 @@ class DistinctMessageLog:
         earlier = self._earlier(batch.sparkSession, batch_id, span.low, span.high)
         if earlier is not None:
             fresh = fresh.join(earlier.select(*self.KEYS, "hour"), [*self.KEYS, "hour"], "left_anti")
-        rows = decode_messages(fresh, keep=("value", "hour"))
-        rows.write.mode("overwrite").partitionBy("hour").parquet(f"{self.target}/batch_id={batch_id}")
-
+        rows = decode_messages(fresh, keep=("value", "hour")).withColumn("batch_id", F.lit(batch_id))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour", "batch_id")
+            .parquet(self.target)
+        )
 
     def _earlier(self, spark: SparkSession, batch_id: int, low: int, high: int) -> DataFrame | None:
-        """Messages landed by batches before ``batch_id`` within hours low..high, if any landed."""
+        """Messages landed by batches before ``batch_id`` in hours low..high, if any landed."""
         if batch_id == 0:
             return None
+        hours = ",".join(str(hour) for hour in range(low, high + 1))
         try:
-            landed = spark.read.parquet(self.target)
+            landed = spark.read.option("basePath", self.target).parquet(f"{self.target}/hour={{{hours}}}")
         except AnalysisException:
             return None
-        return landed.where((F.col("batch_id") < batch_id) & F.col("hour").between(low, high))
+        return landed.where(F.col("batch_id") < batch_id)
 
 
 def land_distinct_messages(messages: DataFrame, target: str, checkpoint: str) -> None:
