@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.sources.report_tables import CatalogReportStore
@@ -39,24 +38,39 @@ class SnapshotSink:
 
 
 class UpsertLog:
-    """Store the groups an update-mode stream changed, per batch id, and read the newest value.
+    """Store the groups an update-mode stream changed, per batch id, and serve the newest value.
 
-    Each batch writes only its changed rows; reading takes, per key, the row of the latest
-    batch. This is an upsert that is merged when read, so a batch delivered again just
+    Each batch writes only its changed rows to ``table``; the catalog view
+    ``<table>_current`` takes, per key, the row of the latest batch, which is what a
+    dashboard reads. This is an upsert merged when read, so a batch delivered again just
     replaces its own rows.
     """
 
     def __init__(self, store: CatalogReportStore, table: str, keys: list[str]):
         self.store, self.table, self.keys = store, table, keys
 
+    @property
+    def view(self) -> str:
+        return f"{self.table}_current"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.replace_batch(self.table, batch, batch_id)
+        self.publish(batch.sparkSession)
+
+    def publish(self, spark) -> None:
+        """Create or refresh the view of the newest row per key."""
+        columns = spark.table(self.store.name(self.table)).columns
+        keys = ", ".join(f"`{k}`" for k in self.keys)
+        values = ", ".join(
+            f"max_by(`{c}`, batch_id) AS `{c}`" for c in columns if c not in self.keys and c != "batch_id"
+        )
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {self.store.name(self.view)} AS "
+            f"SELECT {keys}, {values} FROM {self.store.name(self.table)} GROUP BY {keys}"
+        )
 
     def read(self) -> DataFrame:
-        log = self.store.read(self.table)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        newest = [F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values]
-        return log.groupBy(*self.keys).agg(*newest)
+        return self.store.read(self.view)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
