@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
 Reports rely on adaptive execution: it coalesces small shuffle partitions, turns a
-sort-merge join into a broadcast join only after measuring the smaller side, and splits
-skewed join partitions. Work folders (zones, checkpoints, report tables) live under the
+sort-merge join into a broadcast join only after measuring the smaller side (planning-time
+broadcasts from size estimates are switched off), and splits skewed join partitions. Work folders (zones, checkpoints, report tables) live under the
 cluster's shared checkpoint folder, never on one machine's local disk.
 """
 
@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Broadcast a join side only after measuring it: planning-time estimates come from
+    # compressed file sizes and can be several times too small, so they decide nothing;
+    # adaptive execution broadcasts a side whose shuffle output proved under 64 MB.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),

@@ -150,6 +150,14 @@ def test_expand_counts_spreads_large_groups_over_chunks(spark):
     assert expanded.where(F.col("k") == "a").select("_chunk").distinct().count() == 4
 
 
+def test_expand_counts_spreads_a_hot_group_over_tasks(spark):
+    counted = spark.createDataFrame([("hot", 400), ("cold", 3)], "k string, n long")
+    expanded = expand_counts(counted, "n", chunk_rows=40)
+    per_task = expanded.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 403
+    assert max(r["count"] for r in per_task) <= 403 // 2
+
+
 def test_dedupe_counts_copies_with_nulls_equal(spark):
     rows = [("d", "tt1", None, True, "t", "5", "s")] * 3 + [("d", "tt1", None, True, "t ", "5", "s")]
     raw = spark.createDataFrame(rows, USER_REVIEWS)
