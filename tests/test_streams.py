@@ -14,7 +14,7 @@ from cinelake.sources.feed import read_message_files
 from cinelake.sources.report_tables import CatalogReportStore
 from cinelake.streaming import landing
 from cinelake.streaming import reports as live
-from cinelake.streaming.sinks import SnapshotSink, UpsertLog, run_snapshot_report, run_upsert_report
+from cinelake.streaming.sinks import SnapshotSink, UpsertLog, run_available, run_snapshot_report, run_upsert_report
 from tests.conftest import assert_same_rows
 
 ARRIVALS = 3
@@ -190,3 +190,50 @@ def test_distinct_messages_collapse_a_hot_group_of_copies(spark, scratch):
         landing.land_distinct_messages(read_message_files(spark, feed), f"{scratch}/out", f"{scratch}/ck")
     got = landing.read_distinct_messages(spark, f"{scratch}/out").select("critic_name", "timestamp").collect()
     assert_same_rows(got, [("hot", t0), ("other", t0), ("other", t0 + timedelta(hours=5))])
+
+
+class FailAfterWriting:
+    """Wraps a batch writer and fails once, after writing ``batch_id`` but before the stream
+    commits it, as a lost executor or driver would (the failure is made up for the test)."""
+
+    def __init__(self, writer, batch_id):
+        self.writer, self.batch_id, self.failed = writer, batch_id, False
+
+    def __call__(self, batch, batch_id):
+        self.writer(batch, batch_id)
+        if batch_id == self.batch_id and not self.failed:
+            self.failed = True
+            raise RuntimeError("made-up failure after the write")
+
+
+def test_replayed_batches_neither_lose_nor_double_rows(spark, odd, scratch):
+    table = spark.read.parquet(f"{odd}/critic_messages.parquet")
+    feed, reports = f"{scratch}/feed", store(spark, scratch)
+    offer(spark, table, feed)
+    history = FailAfterWriting(SnapshotSink(reports, "history", mode="history"), batch_id=1)
+    for attempt in range(2):
+        try:
+            run_snapshot_report(live.publisher_counts(decoded_stream(spark, feed)), history, f"{scratch}/ck-a")
+        except Exception:
+            assert attempt == 0
+    assert history.failed
+    snapshots = reports.read("history")
+    assert snapshots.groupBy("batch_id", "publisher_name").count().where("count > 1").count() == 0
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    expected = critics.top_critic_reviews_by_publisher(messages.decode_messages(table)).collect()
+    assert_same_rows(snapshots.where(F.col("batch_id") == last).drop("batch_id").collect(), expected)
+
+    distinct = FailAfterWriting(landing.DistinctMessageLog(f"{scratch}/distinct"), batch_id=1)
+    for attempt in range(2):
+        try:
+            writer = raw_stream(spark, feed).writeStream.foreachBatch(distinct)
+            run_available(writer, f"{scratch}/ck-b")
+        except Exception:
+            assert attempt == 0
+    assert distinct.failed
+    got = landing.read_distinct_messages(spark, f"{scratch}/distinct").collect()
+    assert_same_rows(got, messages.decode_messages(table.dropDuplicates(["value", "timestamp"])).collect())
+
+
+def raw_stream(spark, folder):
+    return read_message_files(spark, folder, max_files_per_trigger=1)
