@@ -69,6 +69,17 @@ def positive_probability(model: PipelineModel, rows: DataFrame, name: str) -> Da
     return scored.select(*keep, vector_to_array("_probability")[1].alias(name))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it arrives in fewer partitions than there are cores.
+
+    Tokenising and training are CPU-bound per row; a small table stored as one file would
+    otherwise leave all but a core or two idle. Inputs split into at least as many
+    partitions as there are cores, as large tables are, pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _has_text(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
@@ -79,7 +90,9 @@ def spoiler_classifier(reviews: DataFrame, model_path: str) -> DataFrame:
     Reviews whose user id ends in 7 are held out; the model never sees their labels. The
     fitted model is saved at ``model_path``.
     """
-    labelled = reviews.where(F.col("is_spoiler").isNotNull() & _has_text(F.col("review_text")))
+    labelled = spread_over_cores(
+        reviews.where(F.col("is_spoiler").isNotNull() & _has_text(F.col("review_text")))
+    )
     held_out = F.coalesce(F.col("user_id").endswith("7"), F.lit(False))
     train = labelled.where(~held_out).withColumn("_label", F.col("is_spoiler").cast("int"))
     model = fit_text_classifier(train, "review_text", "_label")
@@ -98,8 +111,8 @@ def review_type_classifier(critic_reviews: DataFrame, model_path: str) -> DataFr
     Reviews dated on or after 2025-01-01 are held out. The fitted model is saved at
     ``model_path``.
     """
-    judged = critic_reviews.where(
-        F.col("review_type").isin("Fresh", "Rotten") & _has_text(F.col("review_content"))
+    judged = spread_over_cores(
+        critic_reviews.where(F.col("review_type").isin("Fresh", "Rotten") & _has_text(F.col("review_content")))
     )
     held_out = F.coalesce(F.col("review_date") >= REVIEW_TYPE_HOLDOUT_FROM, F.lit(False))
     train = judged.where(~held_out).withColumn("_label", (F.col("review_type") == "Fresh").cast("int"))
@@ -119,6 +132,6 @@ def load_classifier(model_path: str) -> PipelineModel:
 def score_unflagged_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Spoiler probability, from a saved spoiler model, for reviews whose writer left the
     spoiler flag empty."""
-    unflagged = reviews.where(F.col("is_spoiler").isNull() & _has_text(F.col("review_text")))
+    unflagged = spread_over_cores(reviews.where(F.col("is_spoiler").isNull() & _has_text(F.col("review_text"))))
     rows = unflagged.select("movie_id", "user_id", "review_date", "review_text")
     return positive_probability(model, rows, "spoiler_probability").drop("review_text")
