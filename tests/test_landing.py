@@ -43,3 +43,14 @@ def test_csv_landing_keeps_quoted_cells_whole(spark, scratch):
     landed = files.land_csv(spark, source, f"{scratch}/raw", CRITIC_REVIEWS)
     expected = [tuple(None if v == "" else v for v in row) for row in rows]
     assert_same_rows(landed.collect(), expected)
+
+
+def test_csv_landing_keeps_awkward_text(spark, scratch):
+    # Made-up review texts, one per awkward CSV case.
+    texts = ["a\r\nb", "x\ry", "tab\there", "back\\slash", '"starts', 'ends"', " lead", "trail ", "comma,here",
+             "#hash", "é ñ ü", "line\n", "\n", " ", "null", '""', "a\\nb"]
+    rows = [("m/x", "c", "True", "p", "Fresh", "4", "2020-01-01", text) for text in texts]
+    source = f"{scratch}/source"
+    files.write_csv(spark.createDataFrame(rows, CRITIC_REVIEWS), source)
+    landed = files.land_csv(spark, source, f"{scratch}/raw", CRITIC_REVIEWS)
+    assert_same_rows(landed.collect(), rows)
