@@ -59,7 +59,8 @@ def clean_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews cleaning drops, written to a quarantine folder beside the clean zone."""
     target = f"{work_folder(spark, 'quarantine')}/reviews"
-    cleaning.rejected_user_reviews(read_table(spark, data_dir, "user_reviews")).write.mode("overwrite").parquet(target)
+    rejected = cleaning.rejected_user_reviews(read_table(spark, data_dir, "user_reviews"))
+    rejected.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -71,7 +72,8 @@ def clean_movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, copied unchanged into the transformation zone and read back."""
     target = f"{work_folder(spark, 'transformation')}/catalog"
-    cleaning.promote_movie_catalog(read_table(spark, data_dir, "movie_catalog")).write.mode("overwrite").parquet(target)
+    catalog = cleaning.promote_movie_catalog(read_table(spark, data_dir, "movie_catalog"))
+    catalog.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -105,50 +107,62 @@ def replace_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spoiler_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean reviews flagged as spoilers, as one fraction."""
     return reviews.spoiler_share(_clean_reviews(spark, data_dir))
 
 
 def rating_by_spoiler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean numeric review rating of spoiler and of non-spoiler reviews."""
     return reviews.rating_by_spoiler(_clean_reviews(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean review's user with that user's review count, most active first."""
     return reviews.user_activity(_clean_reviews(spark, data_dir))
 
 
 def user_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews per user, one row per user."""
     return reviews.user_review_counts(_clean_reviews(spark, data_dir))
 
 
 def running_rating_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean review, the movie's lowest rating text and the review's own."""
     return reviews.running_rating_bounds(_clean_reviews(spark, data_dir))
 
 
 def rating_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest numeric review rating per movie."""
     return reviews.rating_extremes(_clean_reviews(spark, data_dir))
 
 
 def rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed rating per release year, ascending."""
     return reviews.rating_by_year(_clean_movies(spark, data_dir))
 
 
 def movie_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean review rating per movie, most reviewed first."""
     return reviews.movie_review_stats(_clean_reviews(spark, data_dir))
 
 
 def rating_by_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed rating per 15-minute runtime bucket, runtimes written '<H>h <M>min'."""
     return reviews.rating_by_runtime(_clean_movies(spark, data_dir))
 
 
 def rating_by_runtime_all_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed rating per 15-minute runtime bucket, any runtime form."""
     return reviews.rating_by_runtime_all_forms(_clean_movies(spark, data_dir))
 
 
 def rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed rating per genre."""
     return reviews.rating_by_genre(_clean_movies(spark, data_dir))
 
 
 def review_vs_listed_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean user-review rating beside each listing's rating."""
     return reviews.review_vs_listed_rating(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir))
 
 
@@ -156,69 +170,86 @@ def review_vs_listed_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spoiler_share_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews and spoiler share per movie."""
     return review_insights.spoiler_share_by_movie(_clean_reviews(spark, data_dir))
 
 
 def spoiler_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews and spoiler share per reviewer."""
     return review_insights.spoiler_share_by_user(_clean_reviews(spark, data_dir))
 
 
 def spoiler_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews of a genre's movies and their spoiler share."""
     return review_insights.spoiler_share_by_genre(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir))
 
 
 def rating_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing pairs and mean listed rating per genre and release year."""
     return review_insights.rating_by_genre_and_year(_clean_movies(spark, data_dir))
 
 
 def top_reviewed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most reviewed movies, ranked, ties broken by movie id."""
     return review_insights.top_reviewed_movies(_clean_reviews(spark, data_dir))
 
 
 def rating_histogram_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, clean reviews giving each whole star value 1 to 10."""
     return review_insights.rating_histogram_by_movie(_clean_reviews(spark, data_dir))
 
 
 def review_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews and mean rating per month of the review date."""
     return review_insights.review_count_by_month(_clean_reviews(spark, data_dir))
 
 
 def reviews_of_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids reviews name but the listings lack, with review counts."""
     return review_insights.reviews_of_unknown_movies(
         _clean_reviews(spark, data_dir), read_table(spark, data_dir, "movie_details")
     )
 
 
 def movies_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed movies no clean review names."""
     return review_insights.movies_without_reviews(
         _clean_reviews(spark, data_dir), read_table(spark, data_dir, "movie_details")
     )
 
 
 def dedupe_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw reviews with how many copies each had."""
     return review_insights.dedupe_user_reviews(read_table(spark, data_dir, "user_reviews"))
 
 
 def review_vs_listed_gap_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_insights.review_vs_listed_gap_by_genre(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir))
+    """Per genre, the mean gap between users' and the listed rating."""
+    return review_insights.review_vs_listed_gap_by_genre(
+        _clean_reviews(spark, data_dir), _clean_movies(spark, data_dir)
+    )
 
 
 # Approximate aggregates and classifiers.
 
 
 def approx_distinct_reviewers_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per movie (HyperLogLog++)."""
     return approximate.approx_distinct_reviewers_by_movie(_clean_reviews(spark, data_dir))
 
 
 def approx_distinct_critics_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct critics per publisher (HyperLogLog++)."""
     return approximate.approx_distinct_critics_by_publisher(read_table(spark, data_dir, "critic_reviews"))
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated listings and approximate median and 90th percentile rating per genre."""
     return approximate.approx_rating_quantiles_by_genre(_clean_movies(spark, data_dir))
 
 
 def spoiler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the spoiler model on reviews not held out, save it, and score the held-out ones."""
     model_path = f"{work_folder(spark, 'models')}/spoiler"
     return classifiers.spoiler_classifier(read_table(spark, data_dir, "user_reviews"), model_path)
 
@@ -232,6 +263,7 @@ def spoiler_scores_for_unflagged_reviews(spark: SparkSession, data_dir: str) ->
 
 
 def review_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the Fresh/Rotten model on older critic reviews, save it, and score newer ones."""
     model_path = f"{work_folder(spark, 'models')}/review_type"
     return classifiers.review_type_classifier(read_table(spark, data_dir, "critic_reviews"), model_path)
 
@@ -240,46 +272,56 @@ def review_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_critic_reviews_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-critic reviews per publisher over the critic-review history."""
     return critics.top_critic_reviews_by_publisher(read_table(spark, data_dir, "critic_reviews"))
 
 
 def top_critic_reviews_by_critic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored top-critic reviews per critic over the critic-review history."""
     return critics.top_critic_reviews_by_critic(read_table(spark, data_dir, "critic_reviews"))
 
 
 def critic_review_count_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critic reviews per catalogued movie, with its title."""
     return critics.critic_review_count_by_title(
         read_table(spark, data_dir, "critic_reviews"), read_table(spark, data_dir, "movie_catalog")
     )
 
 
 def fresh_share_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh and Rotten reviews and the Fresh share per movie link."""
     return critics.fresh_share_by_title(read_table(spark, data_dir, "critic_reviews"))
 
 
 def fresh_share_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh and Rotten reviews and the Fresh share per publisher."""
     return critics.fresh_share_by_publisher(read_table(spark, data_dir, "critic_reviews"))
 
 
 def uncatalogued_critic_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie links critic reviews name but the catalog lacks, with review counts."""
     return critics.uncatalogued_critic_reviews(
         read_table(spark, data_dir, "critic_reviews"), read_table(spark, data_dir, "movie_catalog")
     )
 
 
 def duplicate_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog links listed more than once."""
     return quality.duplicate_catalog_links(read_table(spark, data_dir, "movie_catalog"))
 
 
 def critic_score_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, critic scores read as fractions or letter grades, averaged on a 0..1 scale."""
     return critics.critic_score_by_publisher(read_table(spark, data_dir, "critic_reviews"))
 
 
 def critic_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critic reviews per month of the review date and review type."""
     return critics.critic_reviews_by_month(read_table(spark, data_dir, "critic_reviews"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and column of the five source tables: rows, nulls and empty values."""
     names = ["user_reviews", "movie_details", "movie_catalog", "critic_reviews", "critic_messages"]
     return quality.null_profile({name: read_table(spark, data_dir, name) for name in names})
 
@@ -295,17 +337,20 @@ def publish_critic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_critic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed message decoded into the eight critic-review fields and its time."""
     return messages.decode_messages(read_table(spark, data_dir, "critic_messages"))
 
 
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable messages, written to a rejects folder beside the stream outputs."""
     target = f"{work_folder(spark, 'feed')}/undecodable"
-    messages.undecodable_messages(read_table(spark, data_dir, "critic_messages")).write.mode("overwrite").parquet(target)
+    rejected = messages.undecodable_messages(read_table(spark, data_dir, "critic_messages"))
+    rejected.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, late messages and the largest lateness, to size a watermark."""
     return messages.late_message_report(read_table(spark, data_dir, "critic_messages"))
 
 
@@ -329,27 +374,32 @@ def _snapshot(spark: SparkSession, aggregated: DataFrame, table: str, mode: str
 
 
 def stream_top_reviews_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live top-critic reviews per publisher, snapshot in table top_critic_by_publisher."""
     counts = live.publisher_counts(_decoded_feed(spark, data_dir))
     return _snapshot(spark, counts, "top_critic_by_publisher").orderBy(F.desc("top_critic_reviews"))
 
 
 def stream_top_reviews_by_critic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live scored top-critic reviews per critic, snapshot in table top_critic_by_critics."""
     counts = live.critic_counts(_decoded_feed(spark, data_dir))
     return _snapshot(spark, counts, "top_critic_by_critics").orderBy(F.desc("top_critic_reviews"))
 
 
 def stream_reviews_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live critic reviews per catalogued movie with its title, snapshot in table critic_count."""
     counts = live.link_counts(_decoded_feed(spark, data_dir))
     catalog = read_table(spark, data_dir, "movie_catalog")
     return _snapshot(spark, counts, "critic_count", shape=live.titled(catalog))
 
 
 def stream_fresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's live window table ratng_avg_rt: ten groups by type, then Fresh only."""
     counts = live.window_type_counts(_decoded_feed(spark, data_dir), name="count")
     return _snapshot(spark, counts, "ratng_avg_rt", shape=live.dashboard_fresh_windows)
 
 
 def stream_latest_fresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live Fresh counts of the ten newest one-minute sliding windows."""
     counts = live.fresh_window_counts(_decoded_feed(spark, data_dir))
     return _snapshot(spark, counts, "latest_fresh_windows", shape=live.latest_windows)
 
@@ -364,12 +414,14 @@ def stream_top_reviews_by_publisher_upserted(spark: SparkSession, data_dir: str)
 
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every micro-batch snapshot of the live publisher counts, labelled by batch id."""
     counts = live.publisher_counts(_decoded_feed(spark, data_dir))
     history = _snapshot(spark, counts, "top_critic_by_publisher_history", mode="history")
     return history.select("batch_id", "publisher_name", "top_critic_reviews")
 
 
 def stream_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of the live publisher counts, replaced each micro-batch."""
     counts = live.publisher_counts(_decoded_feed(spark, data_dir))
     return _snapshot(spark, counts, "top_critic_by_publisher")
 
@@ -382,24 +434,28 @@ def _upserted(spark: SparkSession, aggregated: DataFrame, table: str, keys: list
 
 
 def stream_review_type_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live counts per sliding window and review type, upserted per micro-batch."""
     counts = live.window_type_counts(_decoded_feed(spark, data_dir))
     upserted = _upserted(spark, counts, "review_type_windows", ["window", "review_type"])
     return live.window_bounds(upserted).select("window_start", "window_end", "review_type", "review_count")
 
 
 def stream_fresh_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live Fresh counts per sliding window with a watermark, so old windows close."""
     counts = live.fresh_window_counts_watermarked(_decoded_feed(spark, data_dir))
     upserted = _upserted(spark, counts, "fresh_windows", ["window"])
     return live.window_bounds(upserted).select("window_start", "window_end", "review_count")
 
 
 def stream_land_critic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed landed in the lake, each message exactly once."""
     folder = work_folder(spark, "stream")
     landing.land_feed(_feed(spark, data_dir), f"{folder}/raw_feed", f"{folder}/checkpoint")
     return landing.read_landed_feed(spark, f"{folder}/raw_feed")
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed decoded with re-sent copies dropped."""
     folder = work_folder(spark, "stream")
     landing.land_distinct_messages(_feed(spark, data_dir), f"{folder}/distinct", f"{folder}/checkpoint")
     return landing.read_distinct_messages(spark, f"{folder}/distinct")

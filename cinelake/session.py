@@ -2,8 +2,9 @@
 
 Reports rely on adaptive execution: it coalesces small shuffle partitions, turns a
 sort-merge join into a broadcast join only after measuring the smaller side (planning-time
-broadcasts from size estimates are switched off), and splits skewed join partitions. Work folders (zones, checkpoints, report tables) live under the
-cluster's shared checkpoint folder, never on one machine's local disk.
+broadcasts from size estimates are switched off), and splits skewed join partitions.
+Work folders (zones, checkpoints, report tables) live under the cluster's shared
+checkpoint folder, never on one machine's local disk.
 """
 
 from __future__ import annotations
