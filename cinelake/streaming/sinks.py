@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinelake.sources.report_tables import CatalogReportStore
 
@@ -90,3 +90,16 @@ def run_snapshot_report(aggregated: DataFrame, sink: SnapshotSink, checkpoint: s
 def run_upsert_report(aggregated: DataFrame, log: UpsertLog, checkpoint: str) -> None:
     """Run a streaming aggregation in update mode, logging each batch's changed groups."""
     run_available(aggregated.writeStream.outputMode("update").foreachBatch(log), checkpoint)
+
+
+def start_report(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,
+                 name: str | None = None) -> StreamingQuery:
+    """Start a long-running stream: a micro-batch every ``interval`` (or as soon as the last
+    one ends), committed to ``checkpoint``. Returns the running query; the caller waits on
+    it or stops it."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()

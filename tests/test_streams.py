@@ -14,6 +14,7 @@ from cinelake.sources.feed import read_message_files
 from cinelake.sources.report_tables import CatalogReportStore
 from cinelake.streaming import landing
 from cinelake.streaming import reports as live
+from cinelake.streaming.live import start_live_reports
 from cinelake.streaming.sinks import SnapshotSink, UpsertLog, run_available, run_snapshot_report, run_upsert_report
 from tests.conftest import assert_same_rows
 
@@ -237,3 +238,24 @@ def test_replayed_batches_neither_lose_nor_double_rows(spark, odd, scratch):
 
 def raw_stream(spark, folder):
     return read_message_files(spark, folder, max_files_per_trigger=1)
+
+
+def test_live_reports_run_until_stopped(spark, odd, scratch):
+    table = spark.read.parquet(f"{odd}/critic_messages.parquet")
+    catalog = spark.read.parquet(f"{odd}/movie_catalog.parquet")
+    feed, reports = f"{scratch}/feed", store(spark, scratch)
+    offer(spark, table, feed, [0])
+    queries = start_live_reports(read_message_files(spark, feed), catalog, reports, f"{scratch}/ck", interval=None)
+    try:
+        offer(spark, table, feed, [1, 2])
+        for query in queries.values():
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        for query in queries.values():
+            query.stop()
+    decoded = messages.decode_messages(table)
+    assert_same_rows(reports.read("top_critic_by_publisher").collect(),
+                     critics.top_critic_reviews_by_publisher(decoded).collect())
+    assert_same_rows(reports.read("critic_count").collect(),
+                     critics.critic_review_count_by_title(decoded, catalog).collect())
