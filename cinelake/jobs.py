@@ -441,8 +441,13 @@ def stream_review_type_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fresh_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live Fresh counts per sliding window with a watermark, so old windows close."""
-    counts = live.fresh_window_counts_watermarked(_decoded_feed(spark, data_dir))
+    """Live Fresh counts per sliding window with a watermark, so old windows close.
+
+    The watermark waits as long as the feed's history shows messages arriving late.
+    """
+    history = read_table(spark, data_dir, "critic_messages")
+    lateness = messages.watermark_delay(messages.late_message_report(history))
+    counts = live.fresh_window_counts_watermarked(_decoded_feed(spark, data_dir), lateness)
     upserted = _upserted(spark, counts, "fresh_windows", ["window"])
     return live.window_bounds(upserted).select("window_start", "window_end", "review_count")
 

@@ -8,6 +8,8 @@ undecodable: all eight fields become NULL, but the message keeps its row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,3 +113,14 @@ def late_message_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataF
         F.count(lateness).alias("late_messages"),
         F.coalesce(F.max(lateness), F.lit(0.0)).alias("max_lateness_seconds"),
     )
+
+
+def watermark_delay(late_report: DataFrame, minimum_seconds: int = 60) -> str:
+    """A watermark delay covering every lateness ``late_report`` observed, as Spark interval
+    text: the largest lateness rounded up to whole minutes, at least ``minimum_seconds``.
+
+    The report is one row per topic partition, so only that many rows reach the driver.
+    """
+    largest = late_report.agg(F.max("max_lateness_seconds").alias("m")).first().m or 0.0
+    seconds = max(minimum_seconds, 60 * math.ceil(largest / 60))
+    return f"{seconds} seconds"

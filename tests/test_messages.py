@@ -106,3 +106,13 @@ def test_undecodable_text_matches_utf8_replacement_on_whole_table(spark, odd):
     decoded = messages.decode_messages(spark.read.parquet(path))
     assert decoded.count() == len(values)
     assert decoded.where(F.col("rotten_tomatoes_link").isNull()).count() == len(got)
+
+
+REPORT_SCHEMA = "partition int, messages long, late_messages long, max_lateness_seconds double"
+
+
+def test_watermark_delay_covers_the_largest_lateness(spark):
+    report = spark.createDataFrame([(0, 10, 2, 61.5), (1, 5, 0, 0.0)], REPORT_SCHEMA)
+    assert messages.watermark_delay(report) == "120 seconds"
+    none_late = spark.createDataFrame([(0, 5, 0, 0.0)], REPORT_SCHEMA)
+    assert messages.watermark_delay(none_late) == "60 seconds"
