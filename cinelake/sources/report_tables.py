@@ -72,5 +72,14 @@ class JdbcReportStore:
     def append(self, table: str, df: DataFrame) -> None:
         df.write.jdbc(self.url, table, mode="append", properties=self.properties)
 
+    def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Not offered: Spark's JDBC writer cannot delete one batch's rows, so a repeated
+        micro-batch would be stored twice. Keep histories in a catalog store and let the
+        database hold the latest snapshot."""
+        raise NotImplementedError(
+            "snapshot histories need a store that can replace one batch; use CatalogReportStore, "
+            "or mode='latest' with this store"
+        )
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=self.properties)
