@@ -111,14 +111,14 @@ def review_type_classifier(critic_reviews: DataFrame, model_path: str) -> DataFr
     Reviews dated on or after 2025-01-01 are held out. The fitted model is saved at
     ``model_path``.
     """
-    judged = spread_over_cores(
+    typed = spread_over_cores(
         critic_reviews.where(F.col("review_type").isin("Fresh", "Rotten") & _has_text(F.col("review_content")))
     )
     held_out = F.coalesce(F.col("review_date") >= REVIEW_TYPE_HOLDOUT_FROM, F.lit(False))
-    train = judged.where(~held_out).withColumn("_label", (F.col("review_type") == "Fresh").cast("int"))
+    train = typed.where(~held_out).withColumn("_label", (F.col("review_type") == "Fresh").cast("int"))
     model = fit_text_classifier(train, "review_content", "_label")
     model.write().overwrite().save(model_path)
-    test = judged.where(held_out).select(
+    test = typed.where(held_out).select(
         "rotten_tomatoes_link", "critic_name", "review_date", "review_type", "review_content"
     )
     return positive_probability(model, test, "fresh_probability").drop("review_content")

@@ -59,8 +59,8 @@ def _fresh_share_by(critic_reviews: DataFrame, key: str) -> DataFrame:
         F.sum(F.when(kind == "Fresh", 1).otherwise(0)).cast("bigint").alias("fresh_reviews"),
         F.sum(F.when(kind == "Rotten", 1).otherwise(0)).cast("bigint").alias("rotten_reviews"),
     )
-    judged = F.col("fresh_reviews") + F.col("rotten_reviews")
-    return counts.withColumn("fresh_share", F.when(judged > 0, F.col("fresh_reviews") / judged))
+    typed = F.col("fresh_reviews") + F.col("rotten_reviews")
+    return counts.withColumn("fresh_share", F.when(typed > 0, F.col("fresh_reviews") / typed))
 
 
 def fresh_share_by_title(critic_reviews: DataFrame) -> DataFrame:
