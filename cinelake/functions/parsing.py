@@ -102,7 +102,7 @@ def review_month(text: Column) -> Column:
     name = F.regexp_extract(text, REVIEW_DATE_TEXT, 2)
     year = F.regexp_extract(text, REVIEW_DATE_TEXT, 3)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), name)
-    iso = F.format_string("%s-%02d-%02d", year, month.cast("int"), day.cast("int"))
+    iso = F.format_string("%s-%02d-%02d", year, month.cast("int"), day.try_cast("int"))
     valid = text.rlike(REVIEW_DATE_TEXT) & iso.try_cast("date").isNotNull()
     return F.when(valid, F.substring(iso, 1, 7))
 
