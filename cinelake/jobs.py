@@ -30,7 +30,7 @@ from cinelake.sources.report_tables import CatalogReportStore
 from cinelake.sources.tables import read_table
 from cinelake.streaming import landing
 from cinelake.streaming import reports as live
-from cinelake.streaming.sinks import SnapshotSink, UpsertLog, run_snapshot_report, run_upsert_report
+from cinelake.streaming.sinks import Shape, SnapshotSink, UpsertLog, run_snapshot_report, run_upsert_report
 
 FEED_FILE = "critic_messages.parquet"
 
@@ -366,7 +366,7 @@ def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, aggregated: DataFrame, table: str, mode: str = "latest",
-              shape=None) -> DataFrame:
+              shape: Shape | None = None) -> DataFrame:
     folder = work_folder(spark, "stream")
     store = report_store(spark, folder)
     run_snapshot_report(aggregated, SnapshotSink(store, table, mode, shape), f"{folder}/checkpoint")

@@ -8,6 +8,8 @@ records for bounded state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +91,7 @@ def window_bounds(counts: DataFrame) -> DataFrame:
     )
 
 
-def titled(catalog: DataFrame):
+def titled(catalog: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A snapshot shape that attaches catalog titles to per-link counts."""
 
     def shape(snapshot: DataFrame) -> DataFrame:
