@@ -82,7 +82,7 @@ def build_transformation_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "lake")
     raw = {name: read_table(spark, data_dir, name) for name in ("user_reviews", "movie_details", "movie_catalog")}
     written = zones.build_transformation_zone(spark, raw, f"{folder}/transformation", f"{folder}/quarantine")
-    return zones.row_counts(written)
+    return zones.row_counts(spark, written)
 
 
 def curated_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def curated_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {name: read_table(spark, data_dir, name) for name in ("user_reviews", "movie_details", "movie_catalog")}
     zones.build_transformation_zone(spark, raw, f"{folder}/transformation", f"{folder}/quarantine")
     stored = zones.curated_batch_reports(spark, f"{folder}/transformation", report_store(spark, folder))
-    return zones.row_counts(stored, "report_table")
+    return zones.row_counts(spark, stored, "report_table")
 
 
 def replace_report_table(spark: SparkSession, data_dir: str) -> DataFrame:

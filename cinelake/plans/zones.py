@@ -10,15 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake.operators import cleaning, reviews
 from cinelake.schemas import CRITIC_REVIEWS, MOVIE_CATALOG, MOVIE_DETAILS, USER_REVIEWS
-from cinelake.sources.files import land_csv, land_json
+from cinelake.sources.files import land_csv_counted, land_json_counted, write_counting
 from cinelake.sources.report_tables import CatalogReportStore
 
 # Source datasets: how each arrives and the schema it is read under.
@@ -59,31 +57,39 @@ def run_together(tasks: dict[str, Callable[[], T]], parallel: int = PARALLEL_JOB
     return {name: future.result() for name, future in futures.items()}
 
 
-def row_counts(datasets: dict[str, DataFrame], name_col: str = "dataset") -> DataFrame:
-    """One row per dataset with its row count, each counted by a distributed aggregation."""
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_col), "row_count")
-        for name, df in datasets.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+class Written(NamedTuple):
+    """A dataset a step wrote: the data read back, and how many rows the write stored."""
 
+    data: DataFrame
+    rows: int
 
-def land_raw_zone(spark: SparkSession, sources: dict[str, str], raw_root: str) -> dict[str, DataFrame]:
+
+def row_counts(spark: SparkSession, written: dict[str, Written], name_col: str = "dataset") -> DataFrame:
+    """One row per written dataset with the row count its write observed."""
+    rows = [(name, dataset.rows) for name, dataset in written.items()]
+    return spark.createDataFrame(rows, f"{name_col} string, row_count bigint")
+
+
+def land_raw_zone(spark: SparkSession, sources: dict[str, str], raw_root: str) -> dict[str, Written]:
     """Land each source file set (name -> path) under ``raw_root``; return the landed tables."""
-    def landing(name: str, path: str) -> Callable[[], DataFrame]:
+    def landing(name: str, path: str) -> Callable[[], Written]:
         kind, schema = SOURCE_FORMATS[name]
-        land = land_json if kind == "json" else land_csv
-        return lambda: land(spark, path, f"{raw_root}/{name}", schema)
+        land = land_json_counted if kind == "json" else land_csv_counted
+        return lambda: Written(*land(spark, path, f"{raw_root}/{name}", schema))
 
     return run_together({name: landing(name, path) for name, path in sources.items()})
 
 
+def _parquet_write(path: str) -> Callable[[DataFrame], None]:
+    return lambda df: df.write.mode("overwrite").parquet(path)
+
+
 def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], clean_root: str,
-                              quarantine_root: str) -> dict[str, DataFrame]:
+                              quarantine_root: str) -> dict[str, Written]:
     """Clean raw reviews, movies and catalog into ``clean_root`` as Parquet.
 
     Reviews that cleaning drops are written to ``quarantine_root`` beside the zone. Returns
-    the written datasets read back.
+    the written datasets read back, with the rows each write stored.
     """
     outputs = {
         "reviews": cleaning.clean_user_reviews(raw["user_reviews"]),
@@ -91,12 +97,12 @@ def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], cl
         "catalog": cleaning.promote_movie_catalog(raw["movie_catalog"]),
     }
     targets = {name: f"{clean_root}/{name}" for name in outputs}
-    writes = {name: (lambda df=df, path=targets[name]: df.write.mode("overwrite").parquet(path))
+    writes = {name: (lambda df=df, path=targets[name]: write_counting(df, _parquet_write(path)))
               for name, df in outputs.items()}
     rejected = cleaning.rejected_user_reviews(raw["user_reviews"])
-    writes["rejected"] = lambda: rejected.write.mode("overwrite").parquet(f"{quarantine_root}/reviews")
-    run_together(writes)
-    return {name: spark.read.parquet(path) for name, path in targets.items()}
+    writes["rejected"] = lambda: write_counting(rejected, _parquet_write(f"{quarantine_root}/reviews"))
+    counts = run_together(writes)
+    return {name: Written(spark.read.parquet(path), counts[name]) for name, path in targets.items()}
 
 
 def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame) -> dict[str, DataFrame]:
@@ -117,13 +123,16 @@ def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame) -> dict[str
     }
 
 
-def curated_batch_reports(spark: SparkSession, clean_root: str, store: CatalogReportStore) -> dict[str, DataFrame]:
+def curated_batch_reports(spark: SparkSession, clean_root: str, store: CatalogReportStore) -> dict[str, Written]:
     """Read the clean zone, replace the nine report tables, and return them as stored."""
     clean_reviews = spark.read.parquet(f"{clean_root}/reviews")
     clean_movies = spark.read.parquet(f"{clean_root}/movies")
     reports = batch_reports(clean_reviews, clean_movies)
-    run_together({table: (lambda t=table, r=report: store.replace(t, r)) for table, report in reports.items()})
-    return {table: store.read(table) for table in REPORT_TABLES}
+    counts = run_together(
+        {table: (lambda t=table, r=report: write_counting(r, lambda df: store.replace(t, df)))
+         for table, report in reports.items()}
+    )
+    return {table: Written(store.read(table), counts[table]) for table in REPORT_TABLES}
 
 
 def refresh_all_reports(spark: SparkSession, sources: dict[str, str], lake_root: str,
@@ -133,9 +142,9 @@ def refresh_all_reports(spark: SparkSession, sources: dict[str, str], lake_root:
     Returns one row per dataset written: its zone, name and row count.
     """
     landed = land_raw_zone(spark, sources, f"{lake_root}/raw")
-    clean = build_transformation_zone(spark, landed, f"{lake_root}/transformation", f"{lake_root}/quarantine")
+    raw = {name: dataset.data for name, dataset in landed.items()}
+    clean = build_transformation_zone(spark, raw, f"{lake_root}/transformation", f"{lake_root}/quarantine")
     stored = curated_batch_reports(spark, f"{lake_root}/transformation", store)
     zones = {"raw": landed, "transformation": clean, "report": stored}
-    parts = [row_counts(datasets).select(F.lit(zone).alias("zone"), "dataset", "row_count")
-             for zone, datasets in zones.items()]
-    return reduce(DataFrame.unionByName, parts)
+    rows = [(zone, name, dataset.rows) for zone, written in zones.items() for name, dataset in written.items()]
+    return spark.createDataFrame(rows, "zone string, dataset string, row_count bigint")

@@ -11,7 +11,10 @@ may span lines, so each CSV file is read by one task: land large CSV sources as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV dialect of the sources: header row, fields quoted when they hold a comma, quote or
@@ -44,13 +47,34 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_counting(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows it wrote.
+
+    The rows are counted by the write itself (an observed metric), so no second pass
+    reads the written data back; metrics of failed task attempts are not counted.
+    """
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])
+
+
+def land_json_counted(spark: SparkSession, source: str, target: str, schema: StructType) -> tuple[DataFrame, int]:
+    """Copy a JSON-lines source to ``target``; return the landed rows and how many were written."""
+    rows = write_counting(read_json_lines(spark, source, schema), lambda df: write_json_lines(df, target))
+    return read_json_lines(spark, target, schema), rows
+
+
+def land_csv_counted(spark: SparkSession, source: str, target: str, schema: StructType) -> tuple[DataFrame, int]:
+    """Copy a CSV source to ``target``; return the landed rows and how many were written."""
+    rows = write_counting(read_csv(spark, source, schema), lambda df: write_csv(df, target))
+    return read_csv(spark, target, schema), rows
+
+
 def land_json(spark: SparkSession, source: str, target: str, schema: StructType) -> DataFrame:
     """Copy a JSON-lines source to ``target`` under ``schema``; return the landed rows."""
-    write_json_lines(read_json_lines(spark, source, schema), target)
-    return read_json_lines(spark, target, schema)
+    return land_json_counted(spark, source, target, schema)[0]
 
 
 def land_csv(spark: SparkSession, source: str, target: str, schema: StructType) -> DataFrame:
     """Copy a CSV source to ``target`` with every column as text; return the landed rows."""
-    write_csv(read_csv(spark, source, schema), target)
-    return read_csv(spark, target, schema)
+    return land_csv_counted(spark, source, target, schema)[0]

@@ -54,3 +54,10 @@ def test_csv_landing_keeps_awkward_text(spark, scratch):
     files.write_csv(spark.createDataFrame(rows, CRITIC_REVIEWS), source)
     landed = files.land_csv(spark, source, f"{scratch}/raw", CRITIC_REVIEWS)
     assert_same_rows(landed.collect(), rows)
+
+
+def test_writes_count_their_rows_without_reading_back(spark, scratch):
+    some = spark.range(1234).withColumnRenamed("id", "n")
+    assert files.write_counting(some, lambda df: df.write.parquet(f"{scratch}/some")) == 1234
+    none = some.where("n < 0")
+    assert files.write_counting(none, lambda df: df.write.parquet(f"{scratch}/none")) == 0

@@ -45,6 +45,7 @@ def test_refresh_twice_leaves_one_copy(spark, odd, scratch):
     assert_same_rows(store.read("best_and_worst").collect(), reviews.running_rating_bounds(clean).collect())
     assert_same_rows(store.read("client_profesional_ratings").collect(),
                      reviews.review_vs_listed_rating(clean, movies).collect())
+    assert counts[("report", "best_and_worst")] == store.read("best_and_worst").count()
     rejected = spark.read.parquet(f"{scratch}/lake/quarantine/reviews")
     assert rejected.count() + clean.count() == read_table(spark, odd, "user_reviews").count()
 
@@ -52,6 +53,7 @@ def test_refresh_twice_leaves_one_copy(spark, odd, scratch):
 def test_landed_raw_zone_keeps_declared_types(spark, odd, scratch):
     sources = write_sources(spark, odd, f"{scratch}/sources")
     landed = zones.land_raw_zone(spark, sources, f"{scratch}/raw")
-    for name, df in landed.items():
-        assert df.schema == TABLES[name]
-    assert_same_rows(landed["user_reviews"].collect(), read_table(spark, odd, "user_reviews").collect())
+    for name, dataset in landed.items():
+        assert dataset.data.schema == TABLES[name]
+        assert dataset.rows == dataset.data.count() == read_table(spark, odd, name).count()
+    assert_same_rows(landed["user_reviews"].data.collect(), read_table(spark, odd, "user_reviews").collect())
