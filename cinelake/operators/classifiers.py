@@ -51,7 +51,9 @@ def text_classifier(text_col: str, label_col: str, vocabulary: int = VOCABULARY_
 
 
 def fit_text_classifier(train: DataFrame, text_col: str, label_col: str) -> PipelineModel:
-    """Fit the text model. The training rows are kept in memory (spilling to disk) while the
+    """Fit the text model. Score with the model saved and loaded back: a freshly fitted
+    model still carries its training summary, which refers to the session and must not
+    travel with scoring tasks. The training rows are kept in memory (spilling to disk) while the
     solver passes over them."""
     cached = train.select(text_col, F.col(label_col).cast("double").alias(label_col)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -97,6 +99,7 @@ def spoiler_classifier(reviews: DataFrame, model_path: str) -> DataFrame:
     train = labelled.where(~held_out).withColumn("_label", F.col("is_spoiler").cast("int"))
     model = fit_text_classifier(train, "review_text", "_label")
     model.write().overwrite().save(model_path)
+    model = load_classifier(model_path)
     test = labelled.where(held_out).select("movie_id", "user_id", "review_date", "is_spoiler", "review_text")
     return positive_probability(model, test, "spoiler_probability").drop("review_text")
 
@@ -118,6 +121,7 @@ def review_type_classifier(critic_reviews: DataFrame, model_path: str) -> DataFr
     train = typed.where(~held_out).withColumn("_label", (F.col("review_type") == "Fresh").cast("int"))
     model = fit_text_classifier(train, "review_content", "_label")
     model.write().overwrite().save(model_path)
+    model = load_classifier(model_path)
     test = typed.where(held_out).select(
         "rotten_tomatoes_link", "critic_name", "review_date", "review_type", "review_content"
     )
