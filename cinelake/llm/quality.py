@@ -146,7 +146,7 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     narrow = documents.select(*places, "text").mapInArrow(score, "site string, section string, text string, score double")
     shares = section_shares(narrow.drop("text"))
     rows = documents.select(others(documents), *places, "text")
-    scored = rows.mapInArrow(score, StructType(rows.schema.fields).add("score", "double"))
+    scored = rows.mapInArrow(score, StructType([*rows.schema.fields]).add("score", "double"))
     # A document's own score counts once: it is left out of its section's share.
     own = F.lit(1.0) / (1 + F.exp(-F.col("score")))
     section_share = (F.greatest(F.col("good") - own, F.lit(0.0)) + F.col("section_pull") * F.col("site_share")) / (
