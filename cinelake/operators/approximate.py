@@ -1,7 +1,7 @@
 """Approximate distinct counts and rating quantiles.
 
-Both aggregates keep a fixed-size sketch per group (a HyperLogLog++ register set, a
-quantile summary) that merges across tasks, so no group's values are ever gathered in one
+Both aggregates keep a small sketch per group (a HyperLogLog register set, a quantile
+summary) that merges across tasks, so no group's values are ever gathered in one
 place, however many rows a group holds.
 """
 
@@ -12,26 +12,27 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.reviews import genre_ratings
 
-# Relative standard deviation of the distinct-count sketches (2^14 registers per group).
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2^14 registers at most (relative standard deviation 0.8%); groups
+# of few values keep just those.
+SKETCH_BITS = 14
 
 # Quantile summaries keep rank error under 1 / QUANTILE_ACCURACY of each group's size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reviewers_by_movie(clean_reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers_by_movie(clean_reviews: DataFrame) -> DataFrame:
     """Estimated distinct reviewers per movie."""
     return (
         clean_reviews.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("reviewers"))
     )
 
 
-def approx_distinct_critics_by_publisher(critic_reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_critics_by_publisher(critic_reviews: DataFrame) -> DataFrame:
     """Estimated distinct critics per publisher (a NULL publisher is one group)."""
     return critic_reviews.groupBy("publisher_name").agg(
-        F.approx_count_distinct("critic_name", rsd).alias("critics")
+        F.hll_sketch_estimate(F.hll_sketch_agg("critic_name", SKETCH_BITS)).alias("critics")
     )
 
 
