@@ -93,7 +93,7 @@ def runtime_minutes_any_form(duration: Column) -> Column:
 
 def duration_group(minutes: Column) -> Column:
     """Smallest multiple of 15 at least ``minutes`` (90 -> 90, 91 -> 105), in whole numbers."""
-    return minutes + F.pmod(-minutes, F.lit(15))
+    return F.try_add(minutes, F.pmod(-minutes, F.lit(15)))
 
 
 def review_month(text: Column) -> Column:

@@ -1,11 +1,11 @@
 """Text classifiers: spoiler reviews, and Fresh versus Rotten critic reviews.
 
-Both use the same Spark ML model: the words a text contains become a sparse 0/1 vector
-over a vocabulary of words seen in at least a few training texts, and an L1-regularised
+Both use the same Spark ML model: the words a text contains become a sparse 0/1 vector,
+each word's place given by its hash, and an L1-regularised
 logistic regression learns which words matter. The L1 penalty keeps the few telling words
 (plot reveals for spoilers, praise and pans for critics) and drops the long tail of names
-and rare words. Training runs distributed over the training rows; the vocabulary is
-capped, so only a bounded word list ever reaches the driver. The fitted model is saved so
+and rare words. Training runs distributed over the training rows; no word is left out and no
+word list is gathered, so the model is the same at every size of the data. The fitted model is saved so
 that new reviews can be scored later without training again.
 """
 
@@ -14,28 +14,21 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most words the vocabulary keeps, and how many training texts must contain a word.
-VOCABULARY_SIZE = 1 << 18
-MIN_TEXTS_PER_WORD = 5
+# Places in the word vector; words whose hashes meet share one.
+WORD_FEATURES = 1 << 18
 
 
-def text_classifier(text_col: str, label_col: str, vocabulary: int = VOCABULARY_SIZE) -> Pipeline:
+def text_classifier(text_col: str, label_col: str) -> Pipeline:
     """An untrained text model reading ``text_col`` and learning the 0/1 ``label_col``."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"\W+", toLowercase=True),
-            CountVectorizer(
-                inputCol="_words",
-                outputCol="_features",
-                binary=True,
-                minDF=float(MIN_TEXTS_PER_WORD),
-                vocabSize=vocabulary,
-            ),
+            HashingTF(inputCol="_words", outputCol="_features", binary=True, numFeatures=WORD_FEATURES),
             LogisticRegression(
                 featuresCol="_features",
                 labelCol=label_col,
@@ -71,17 +64,6 @@ def positive_probability(model: PipelineModel, rows: DataFrame, name: str) -> Da
     return scored.select(*keep, vector_to_array("_probability")[1].alias(name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when it arrives in fewer partitions than there are cores.
-
-    Tokenising and training are CPU-bound per row; a small table stored as one file would
-    otherwise leave all but a core or two idle. Inputs split into at least as many
-    partitions as there are cores, as large tables are, pass through without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _has_text(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
@@ -92,9 +74,7 @@ def spoiler_classifier(reviews: DataFrame, model_path: str) -> DataFrame:
     Reviews whose user id ends in 7 are held out; the model never sees their labels. The
     fitted model is saved at ``model_path``.
     """
-    labelled = spread_over_cores(
-        reviews.where(F.col("is_spoiler").isNotNull() & _has_text(F.col("review_text")))
-    )
+    labelled = reviews.where(F.col("is_spoiler").isNotNull() & _has_text(F.col("review_text")))
     held_out = F.coalesce(F.col("user_id").endswith("7"), F.lit(False))
     train = labelled.where(~held_out).withColumn("_label", F.col("is_spoiler").cast("int"))
     model = fit_text_classifier(train, "review_text", "_label")
@@ -114,9 +94,7 @@ def review_type_classifier(critic_reviews: DataFrame, model_path: str) -> DataFr
     Reviews dated on or after 2025-01-01 are held out. The fitted model is saved at
     ``model_path``.
     """
-    typed = spread_over_cores(
-        critic_reviews.where(F.col("review_type").isin("Fresh", "Rotten") & _has_text(F.col("review_content")))
-    )
+    typed = critic_reviews.where(F.col("review_type").isin("Fresh", "Rotten") & _has_text(F.col("review_content")))
     held_out = F.coalesce(F.col("review_date") >= REVIEW_TYPE_HOLDOUT_FROM, F.lit(False))
     train = typed.where(~held_out).withColumn("_label", (F.col("review_type") == "Fresh").cast("int"))
     model = fit_text_classifier(train, "review_content", "_label")
@@ -136,6 +114,6 @@ def load_classifier(model_path: str) -> PipelineModel:
 def score_unflagged_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Spoiler probability, from a saved spoiler model, for reviews whose writer left the
     spoiler flag empty."""
-    unflagged = spread_over_cores(reviews.where(F.col("is_spoiler").isNull() & _has_text(F.col("review_text"))))
+    unflagged = reviews.where(F.col("is_spoiler").isNull() & _has_text(F.col("review_text")))
     rows = unflagged.select("movie_id", "user_id", "review_date", "review_text")
     return positive_probability(model, rows, "spoiler_probability").drop("review_text")
