@@ -17,18 +17,15 @@ from pyspark.sql import types as T
 from cinelake.functions import whole_number_part
 from cinelake.schemas import CRITIC_FIELDS
 
-_CORRUPT = "_unparsed"
+# A field of the element that is put after each message, to see that the message ends where it should.
+_END = "_end_of_message"
 
-_MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in CRITIC_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+_MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType(), True) for name in (*CRITIC_FIELDS, _END)]))
 
 # Parser options: single quotes allowed (which also admits the \' escape), every other
-# extension off, and unparseable text kept aside instead of failing the job.
+# extension off, and NULL for unparseable text instead of a failed job.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
@@ -40,11 +37,13 @@ _PARSE_OPTIONS = {
 
 
 def _parsed(value: Column) -> tuple[Column, Column]:
+    # The parser ignores what follows a complete value. As the first of two list elements, the
+    # message must end where its object does.
     text = value.cast("string")
-    record = F.from_json(text, _MESSAGE_SCHEMA, _PARSE_OPTIONS)
-    decodable = F.coalesce(
-        F.is_valid_utf8(text) & record.isNotNull() & record[_CORRUPT].isNull(), F.lit(False)
-    )
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"."}}]')), _MESSAGE_SCHEMA, _PARSE_OPTIONS)
+    record = F.get(elements, F.lit(0))
+    decodable = F.coalesce(F.is_valid_utf8(text) & (F.size(elements) == 2) & record.isNotNull()
+                           & F.get(elements, F.lit(1))[_END].isNotNull(), F.lit(False))
     return record, decodable
 
 
@@ -115,12 +114,27 @@ def late_message_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataF
     )
 
 
-def watermark_delay(late_report: DataFrame, minimum_seconds: int = 60) -> str:
-    """A watermark delay covering every lateness ``late_report`` observed, as Spark interval
-    text: the largest lateness rounded up to whole minutes, at least ``minimum_seconds``.
+# Steps into which a feed's history is cut to compare its topic partitions.
+PROGRESS_STEPS = 1000
+
 
-    The report is one row per topic partition, so only that many rows reach the driver.
+def watermark_delay(history: DataFrame, minimum_seconds: int = 60) -> str:
+    """A watermark delay that loses no message which arrives as those of ``history`` did, as Spark
+    interval text: whole minutes, at least ``minimum_seconds``.
+
+    A stream has one watermark over all topic partitions, so a message is as late as it stands behind the
+    newest one read from any of them. Partitions are taken to be read at the same pace: each is cut into
+    ``PROGRESS_STEPS`` offset ranges, and a range's oldest message is compared with the newest one
+    that any partition holds up to that range.
     """
-    largest = late_report.agg(F.max("max_lateness_seconds").alias("m")).first().m or 0.0
+    seconds = F.col("timestamp").cast("double")
+    ends = history.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    place = (F.col("offset") - F.col("low")) / (F.col("high") - F.col("low") + 1)
+    steps = (history.select("partition", "offset", seconds.alias("t")).join(ends, "partition")
+             .groupBy(F.floor(place * PROGRESS_STEPS).alias("step"))
+             .agg(F.min("t").alias("oldest"), F.max("t").alias("newest")))
+    # One row per step, however long the history is.
+    newest = F.max("newest").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
+    largest = steps.select((newest - F.col("oldest")).alias("behind")).agg(F.max("behind")).first()[0] or 0.0
     seconds = max(minimum_seconds, 60 * math.ceil(largest / 60))
     return f"{seconds} seconds"

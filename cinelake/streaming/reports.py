@@ -28,7 +28,8 @@ WINDOW_SLIDE = "30 seconds"
 WINDOW_LIMIT = 10
 
 # How long the watermarked window report waits for late records before closing a window.
-DEFAULT_LATENESS = "6 hours"
+DEFAULT_LATENESS_SECONDS = 6 * 3600
+DEFAULT_LATENESS = f"{DEFAULT_LATENESS_SECONDS} seconds"
 
 WINDOW_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 

@@ -108,11 +108,28 @@ def test_undecodable_text_matches_utf8_replacement_on_whole_table(spark, odd):
     assert decoded.where(F.col("rotten_tomatoes_link").isNull()).count() == len(got)
 
 
-REPORT_SCHEMA = "partition int, messages long, late_messages long, max_lateness_seconds double"
+def test_text_after_the_object_is_junk(spark):
+    # Made-up message bodies: one complete object followed by something else.
+    whole = b"{'critic_name': 'a'}"
+    values = [whole, b" " + whole + b"\n", whole + b" junk", whole + whole, whole + b"] junk", b"[" + whole + b"]",
+              whole + b",{}", whole + b",{}]", b"", b"null", b"7"]
+    names = [row.critic_name for row in messages.decode_messages(envelope(spark, values)).collect()]
+    assert names == ["a", "a"] + [None] * 9
+
+
+def feed_of(spark, times):
+    """A feed whose topic partitions hold records created at the given seconds, in order."""
+    rows = [(None, b"x", "critic-reviews", partition, offset, T0 + timedelta(seconds=t), 0)
+            for partition, own in enumerate(times) for offset, t in enumerate(own)]
+    return spark.createDataFrame(rows, CRITIC_MESSAGES)
 
 
-def test_watermark_delay_covers_the_largest_lateness(spark):
-    report = spark.createDataFrame([(0, 10, 2, 61.5), (1, 5, 0, 0.0)], REPORT_SCHEMA)
-    assert messages.watermark_delay(report) == "120 seconds"
-    none_late = spark.createDataFrame([(0, 5, 0, 0.0)], REPORT_SCHEMA)
-    assert messages.watermark_delay(none_late) == "60 seconds"
+def test_watermark_delay_covers_late_records_and_partitions_that_lag(spark):
+    even = list(range(0, 3000, 10))
+    assert messages.watermark_delay(feed_of(spark, [even, even])) == "60 seconds"
+    late = even[:200] + [1000] + even[200:]
+    assert messages.watermark_delay(feed_of(spark, [late])) == "1020 seconds"
+    lagging = [t + 7200 for t in even]
+    assert messages.watermark_delay(feed_of(spark, [even, lagging])) == "7200 seconds"
+    assert messages.watermark_delay(feed_of(spark, [even]), 21600) == "21600 seconds"
+    assert messages.watermark_delay(feed_of(spark, [[]])) == "60 seconds"
