@@ -25,15 +25,13 @@ from cinelake.operators import (
 )
 from cinelake.plans import zones
 from cinelake.session import work_folder
-from cinelake.sources.feed import publish_message_files, read_message_files
+from cinelake.sources.feed import publish_message_files, read_message_table
 from cinelake.sources.report_tables import CatalogReportStore
-from cinelake.sources.tables import read_table
+from cinelake.sources.tables import read_table, table_path
 from cinelake.streaming import landing
 from cinelake.streaming import reports as live
 from cinelake.streaming.sinks import Shape, SnapshotSink, UpsertLog, run_snapshot_report, run_upsert_report
 
-FEED_FILE = "critic_messages.parquet"
-
 
 def _clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_user_reviews(read_table(spark, data_dir, "user_reviews"))
@@ -358,7 +356,7 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_message_files(spark, data_dir, FEED_FILE)
+    return read_message_table(spark, table_path(data_dir, "critic_messages"))
 
 
 def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +444,7 @@ def stream_fresh_windows_watermarked(spark: SparkSession, data_dir: str) -> Data
     The watermark waits as long as the feed's history shows messages arriving late.
     """
     history = read_table(spark, data_dir, "critic_messages")
-    lateness = messages.watermark_delay(messages.late_message_report(history))
+    lateness = messages.watermark_delay(history, live.DEFAULT_LATENESS_SECONDS)
     counts = live.fresh_window_counts_watermarked(_decoded_feed(spark, data_dir), lateness)
     upserted = _upserted(spark, counts, "fresh_windows", ["window"])
     return live.window_bounds(upserted).select("window_start", "window_end", "review_count")

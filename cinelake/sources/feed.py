@@ -44,24 +44,40 @@ def publish_to_topic(critic_reviews: DataFrame, bootstrap_servers: str, topic: s
     )
 
 
-def read_message_files(spark: SparkSession, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the messages stored as Parquet files in ``folder``, new files first seen first."""
-    reader = spark.readStream.schema(CRITIC_MESSAGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+# Message files one micro-batch takes, so that a backlog is worked off in bounded portions.
+FILES_PER_BATCH = 1000
 
 
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-               starting_offsets: str = "earliest") -> DataFrame:
-    """Stream a message topic (needs Spark's Kafka connector); columns match the message files."""
+def read_message_files(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the messages stored as Parquet files in ``folder``, new files first seen first."""
     return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .load()
+        spark.readStream.schema(CRITIC_MESSAGES).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
     )
+
+
+def read_message_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a message table, be it one Parquet file or a folder of part files.
+
+    A file stream takes no single file as its path, but it does take a pattern that matches it.
+    """
+    return read_message_files(spark, f"{path[:-1]}[{path[-1]}]")
+
+
+def topic_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                  max_offsets_per_trigger: int = 10_000_000, min_partitions: int | None = None) -> dict[str, str]:
+    """Options of a topic subscription. A micro-batch takes at most ``max_offsets_per_trigger`` messages;
+    with ``min_partitions`` a topic of few partitions is still read by that many tasks."""
+    options = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
+    }
+    return options | ({"minPartitions": str(min_partitions)} if min_partitions else {})
+
+
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **limits) -> DataFrame:
+    """Stream a message topic (needs Spark's Kafka connector); columns match the message files.
+    ``limits`` are those of :func:`topic_options`; by default every core gets its own offset range."""
+    limits.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
+    return spark.readStream.format("kafka").options(**topic_options(bootstrap_servers, topic, **limits)).load()

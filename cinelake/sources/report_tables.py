@@ -9,10 +9,11 @@ writing a batch id again replaces that batch's rows instead of adding to them.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class CatalogReportStore:
@@ -21,14 +22,72 @@ class CatalogReportStore:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
+        self.location = location.rstrip("/")
+        self.versions: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def folder(self, table: str) -> str:
+        return f"{self.location}/{table}"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+
     def replace(self, table: str, df: DataFrame) -> None:
-        """Create or replace ``table`` with the rows of ``df``; columns and types come from it."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        """Create or replace ``table`` with the rows of ``df``; columns and types come from it.
+
+        The rows are written to a folder of their own before the table is pointed at it, so a
+        failed write leaves the old table as it was. Of the versions this store wrote, the newest
+        two stay: readers of the one before may still be at work.
+        """
+        path = f"{self.folder(table)}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._point(table, path, df.schema)
+        versions = self.versions.setdefault(table, [])
+        versions.append(path)
+        if len(versions) > 2:
+            self._files(versions[0]).delete(self._path(versions.pop(0)), True)
+
+    def _point(self, table: str, path: str, schema: StructType) -> None:
+        name = self.name(table)
+        columns = [(field.name, field.dataType) for field in schema]
+        if self.exists(table):
+            if [(field.name, field.dataType) for field in self.spark.table(name).schema] == columns:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(f"{self.database}.{table}", path, "parquet", schema)
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        return self._path(path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def restore(self, table: str) -> None:
+        """Register a table that an earlier session left in the store's folder. A catalog held in
+        memory forgets its tables when the session ends; their files stay."""
+        files = self._files(self.location)
+        if self.exists(table) or not files.exists(self._path(self.folder(table))):
+            return
+        names = [status.getPath().getName() for status in files.listStatus(self._path(self.folder(table)))]
+        complete = [name for name in names if name.startswith("v")
+                    and files.exists(self._path(f"{self.folder(table)}/{name}/_SUCCESS"))]
+        if complete:
+            path = f"{self.folder(table)}/{max(complete)}"
+            self._point(table, path, self.spark.read.parquet(path).schema)
+        elif any(name.startswith("batch_id=") for name in names):
+            self._create_history(table, self.spark.read.parquet(self.folder(table)).drop("batch_id").schema)
+
+    def _create_history(self, table: str, schema: StructType) -> None:
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}, batch_id bigint) USING parquet "
+                       f"PARTITIONED BY (batch_id) LOCATION '{self.folder(table)}'")
+        self._files(self.folder(table)).mkdirs(self._path(self.folder(table)))
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as micro-batch ``batch_id`` of ``table``, replacing an earlier delivery.
@@ -37,9 +96,9 @@ class CatalogReportStore:
         replaces that batch's rows and leaves every other batch as it was.
         """
         session = df.sparkSession
-        if not session.catalog.tableExists(f"{self.database}.{table}"):
-            empty = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).limit(0)
-            empty.write.format("parquet").partitionBy("batch_id").saveAsTable(self.name(table))
+        self.restore(table)
+        if not self.exists(table):
+            self._create_history(table, df.schema)
         view = f"_batch_rows_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
         try:
@@ -52,6 +111,7 @@ class CatalogReportStore:
             session.catalog.dropTempView(view)
 
     def read(self, table: str) -> DataFrame:
+        self.restore(table)
         return self.spark.table(self.name(table))
 
 
@@ -81,5 +141,5 @@ class JdbcReportStore:
             "or mode='latest' with this store"
         )
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=self.properties)
+    def read(self, table: str) -> DataFrame:
+        return SparkSession.active().read.jdbc(self.url, table, properties=self.properties)

@@ -70,6 +70,9 @@ class UpsertLog:
         )
 
     def read(self) -> DataFrame:
+        spark = self.store.read(self.table).sparkSession
+        if not self.store.exists(self.view):
+            self.publish(spark)
         return self.store.read(self.view)
 
 
