@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import read_table, saved
+from cinelake.llm.common import others, read_table, restored, saved
 
 WEIGHTS = [5, 2, 1]  # of the sources in code point order, repeating
 MAX_EPOCHS = 3
 KEY_RANGE_BITS = 12  # a source's keys are summed in up to 2^12 ranges
 
-SIZE = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-KEY = F.xxhash64("doc_id")
-# A null source is a source of its own; this names each source without nulls, for joins.
-NAMED = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+
+def weighed(documents: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of the documents, with their sources' ``name``, ``size`` in words and random ``key``.
+    A null source is a source of its own; its name is not null, so that it can be joined."""
+    return documents.select(
+        *columns, F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("name"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id").alias("key"))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -33,13 +37,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     cap = F.lit(float(MAX_EPOCHS)) * F.col("source_size")
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)),
                           (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(WEIGHTS) + 1)
-    weighed = sizes.withColumn("weight", weight.cast("double"))
+    weights = sizes.withColumn("weight", weight.cast("double"))
     tightest = Window.orderBy(cap / F.col("weight"), "name")
     earlier = tightest.rowsBetween(Window.unboundedPreceding, -1)
     later = tightest.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(earlier), F.lit(0.0))
-    levels = weighed.withColumn("level", left / F.sum("weight").over(later))
+    levels = weights.withColumn("level", left / F.sum("weight").over(later))
     return levels.withColumn("target", F.least(cap, F.max("level").over(everything) * F.col("weight"))).drop(
         "weight", "level")
 
@@ -47,7 +51,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def source_cuts(documents: DataFrame) -> DataFrame:
     """One row per source: its size, target, whole epochs, and where its last, partial epoch ends: at
     key ``cut_key``, whose documents hold ``cut_size`` words and give ``cut_words`` of them."""
-    rows = saved(documents.select(NAMED.alias("name"), "source", SIZE.alias("size"), KEY.alias("key")), "mix-sizes")
+    rows = saved(weighed(documents, "source"), "mix-sizes")
     key_range = F.shiftright("key", 64 - KEY_RANGE_BITS)
     ranges = saved(rows.groupBy("name", "source", key_range.alias("range")).agg(F.sum("size").alias("words")),
                    "mix-ranges")
@@ -86,7 +90,7 @@ def plan_mix(documents: DataFrame) -> DataFrame:
     depends only on the rows, so reruns agree. An empty table gives an empty result.
     """
     cuts = source_cuts(documents)
-    rows = documents.select("doc_id", NAMED.alias("name"), SIZE.alias("size"), KEY.alias("key")).join(cuts, "name")
+    rows = weighed(documents, "doc_id").join(cuts, "name")
     return rows.select("doc_id", "size", "source_size", "target",
                        words_taken(F.col("size"), F.col("key")).alias("taken"))
 
@@ -97,9 +101,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     The document at which a source's budget ends gives only its first words, joined by single
     spaces. Documents that the mix does not take are absent.
     """
-    document = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document")
-    rows = documents.select(document, "text", NAMED.alias("name"), SIZE.alias("size"), KEY.alias("key"))
-    taken = rows.join(source_cuts(documents), "name").withColumn("taken", words_taken(F.col("size"), F.col("key")))
+    taken = weighed(documents, others(documents), "text").join(source_cuts(documents), "name").withColumn("taken", words_taken(F.col("size"), F.col("key")))
     whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     copies = taken.where("taken > 0").select("document", "text", F.explode(F.concat(
         F.array_repeat(F.lit(0).cast("long"), whole.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array())
@@ -107,8 +109,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), 1,
                                        F.col("words").cast("int")), " ")
     text = F.when(F.col("words") > 0, first_words).otherwise(F.col("text"))
-    return copies.select(*[text.alias("text") if name == "text" else F.col(f"document.`{name}`")
-                           for name in documents.columns])
+    return restored(copies.withColumn("text", text), documents)
 
 
 def plan_document_mix(spark: SparkSession, folder: str) -> DataFrame:
