@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.common import others, read_table, restored, saved, text_bytes
@@ -27,7 +27,7 @@ from cinelake.llm.suffix_arrays import common_prefixes, suffix_array
 
 PASSAGE_BYTES = 200
 GRAM_BYTES = 32
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 PLACE_BITS = np.uint64((1 << 28) - 1)
 BYTE_CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
@@ -207,8 +207,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["document"], pa.array(texts, pa.string())], ["document", "text"])
 
 
-# Names a row by its id and text: rows equal in both have equal spans, so they may share a number.
-ROW = F.xxhash64("doc_id", "text").alias("row")
+def row_number() -> Column:
+    """A number for a row, from its id and text: rows equal in both have equal spans, so they may share it."""
+    return F.xxhash64("doc_id", "text").alias("row")
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
@@ -217,17 +218,17 @@ def repeat_report(documents: DataFrame) -> DataFrame:
     A string counts as repeated if it starts at two places, be they in one document or two; matches
     never cross documents. Null text is empty. Repeated rows are copies of each other.
     """
-    spans = repeated_spans(documents.select(ROW, "text"))
+    spans = repeated_spans(documents.select(row_number(), "text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", ROW).join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return documents.select("doc_id", "text", row_number()).join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _report, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut from their texts, all other columns unchanged. A character cut
     in part goes entirely. Texts may end up empty; null texts stay null."""
-    spans = repeated_spans(documents.select(ROW, "text"))
-    rest = documents.select(others(documents), "text", ROW).join(spans, "row", "left").select("document", "text", "spans")
+    spans = repeated_spans(documents.select(row_number(), "text"))
+    rest = documents.select(others(documents), "text", row_number()).join(spans, "row", "left").select("document", "text", "spans")
     return restored(rest.mapInArrow(_remove, rest.drop("spans").schema), documents)
 
 
