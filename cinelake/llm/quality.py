@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from cinelake.llm.common import others, read_table, restored, saved, text_bytes
 
 #: Most labelled documents that the classifier is fitted on, drawn by hash of their ids.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 #: A document is rejected if it is less likely good than this.
 MIN_PROBABILITY = 0.5
 
