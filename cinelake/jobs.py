@@ -182,6 +182,16 @@ def spoiler_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_insights.spoiler_share_by_genre(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir))
 
 
+def genre_popularity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of review, each genre's reviews, their share of the year and the genre's rank."""
+    return review_insights.genre_popularity_by_year(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir))
+
+
+def review_length_by_spoiler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length percentiles of the texts of spoiler and of non-spoiler reviews."""
+    return review_insights.review_length_by_spoiler(read_table(spark, data_dir, "user_reviews"))
+
+
 def rating_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pairs and mean listed rating per genre and release year."""
     return review_insights.rating_by_genre_and_year(_clean_movies(spark, data_dir))
@@ -318,6 +328,11 @@ def critic_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return critics.critic_reviews_by_month(read_table(spark, data_dir, "critic_reviews"))
 
 
+def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per critic, how often the verdict on a movie matches the other critics' majority."""
+    return critics.critic_agreement(read_table(spark, data_dir, "critic_reviews"))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column of the five source tables: rows, nulls and empty values."""
     names = ["user_reviews", "movie_details", "movie_catalog", "critic_reviews", "critic_messages"]

@@ -93,3 +93,29 @@ def critic_score_by_publisher(critic_reviews: DataFrame) -> DataFrame:
     return critic_reviews.groupBy("publisher_name").agg(
         F.count(score).alias("scored_reviews"), F.avg(score).alias("mean_score")
     )
+
+
+def critic_agreement(critic_reviews: DataFrame) -> DataFrame:
+    """Per critic: verdicts on movies, how many could be judged, and how many agree with the majority of
+    the other critics of the movie.
+
+    A critic who called a movie both Fresh and Rotten has no verdict on it. The others' majority is the
+    movie's counts less the critic's own verdict, so critics are never paired with each other.
+    """
+    types = critic_reviews.where(F.col("critic_name").isNotNull() & F.col("review_type").isin("Fresh", "Rotten"))
+    verdicts = (
+        types.groupBy("critic_name", "rotten_tomatoes_link")
+        .agg(F.min("review_type").alias("verdict"), F.max("review_type").alias("other"))
+        .where("verdict = other")
+        .select("critic_name", "rotten_tomatoes_link", F.when(F.col("verdict") == "Fresh", 1).otherwise(-1).alias("vote"))
+    )
+    movies = verdicts.groupBy("rotten_tomatoes_link").agg(F.sum("vote").alias("balance"))
+    others = (F.col("balance") - F.col("vote")) * F.col("vote")
+    judged = F.count(F.when(others != 0, 1))
+    agreed = F.count(F.when(others > 0, 1))
+    return (
+        verdicts.join(movies, "rotten_tomatoes_link")
+        .groupBy("critic_name")
+        .agg(F.count(F.lit(1)).alias("verdicts"), judged.alias("judged_verdicts"), agreed.alias("agreed_verdicts"),
+             F.try_divide(agreed, judged).alias("agreement_share"))
+    )

@@ -139,3 +139,56 @@ def dedupe_user_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(*[F.col(f"`{c}`") for c in reviews.columns]).agg(
         F.count(F.lit(1)).alias("copies")
     )
+
+
+LENGTH_PERCENTILES = [10, 25, 50, 75, 90, 99]
+
+
+def review_length_by_spoiler(reviews: DataFrame) -> DataFrame:
+    """Per spoiler flag: reviews with a text, and exact percentiles of its length in characters.
+
+    A percentile is the smallest length that at least that share of the reviews doesn't exceed.
+    Reviews are counted per length first, so only one row per length is put in order.
+    """
+    lengths = (
+        reviews.where(F.col("is_spoiler").isNotNull() & (F.length("review_text") > 0))
+        .groupBy("is_spoiler", F.length("review_text").cast("long").alias("length"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    group = Window.partitionBy("is_spoiler")
+    ranked = lengths.select(
+        "is_spoiler", "length", "n", F.sum("n").over(group).alias("total"),
+        F.sum("n").over(group.orderBy("length")).alias("up_to"),
+    )
+    reached = [
+        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("length"))).alias(f"p{p}_length")
+        for p in LENGTH_PERCENTILES
+    ]
+    return ranked.groupBy("is_spoiler").agg(F.sum("n").alias("review_count"), *reached)
+
+
+def genre_popularity_by_year(clean_reviews: DataFrame, clean_movies: DataFrame) -> DataFrame:
+    """Per year of review and genre: reviews of the genre's movies, their share of the year's reviews of
+    movies with a genre, and the genre's rank. A review counts once for each genre of its movie.
+
+    Reviews are summed per movie and year first, so the join to genres handles few rows per movie.
+    """
+    year = F.substring(review_month(F.col("review_date")), 1, 4).cast("int")
+    per_movie = clean_reviews.groupBy("movie_id", year.alias("year")).agg(F.count(F.lit(1)).alias("reviews"))
+    genres = movie_genres(clean_movies).where("genre is not null").groupBy("movie_id").agg(
+        F.collect_set("genre").alias("genres")
+    )
+    counted = per_movie.join(genres, "movie_id")
+    # A year's total counts each movie once: it rides on the first of the movie's genres.
+    by_genre = (
+        counted.select("year", "reviews", F.posexplode("genres").alias("place", "genre"))
+        .groupBy("year", "genre")
+        .agg(F.sum("reviews").alias("review_count"),
+             F.sum(F.when(F.col("place") == 0, F.col("reviews")).otherwise(0)).alias("counted_once"))
+    )
+    own_year = Window.partitionBy("year")
+    return by_genre.select(
+        "year", "genre", "review_count",
+        (F.col("review_count") / F.sum("counted_once").over(own_year)).alias("review_share"),
+        F.rank().over(own_year.orderBy(F.desc("review_count"))).cast("long").alias("popularity_rank"),
+    )
