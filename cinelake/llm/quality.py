@@ -22,7 +22,9 @@ from cinelake.llm.common import others, read_table, restored, saved, text_bytes
 #: Most labelled documents that the classifier is fitted on, drawn by hash of their ids.
 TRAINING_DOCUMENTS = 4000
 #: A document is rejected if it is less likely good than this.
-MIN_PROBABILITY = 0.5
+MIN_PROBABILITY = 0.75
+#: Bytes of a longer word's beginning that count as a word too, so that rare forms of a known word tell something.
+WORD_START = 4
 
 # Letters, capitals, digits, white space and symbols as classes, to measure a text's form.
 CLASSES = bytes(ord("A") if 65 <= b <= 90 else ord("a") if b >= 128 or chr(b).isalpha() else ord("0") if chr(b).isdigit()
@@ -30,12 +32,13 @@ CLASSES = bytes(ord("A") if 65 <= b <= 90 else ord("a") if b >= 128 or chr(b).is
 
 
 def read_text(text: bytes) -> tuple[set[bytes], list[float]]:
-    """The distinct words of a text, and shares that tell prose from junk: symbols, capitals, digits,
-    repeated and distinct words."""
+    """The distinct words of a text and their beginnings, and shares that tell prose from junk: symbols,
+    capitals, digits, repeated and distinct words."""
     words, classes = text.lower().split(), text.translate(CLASSES)
     n, distinct = max(len(words), 1), set(words)
     same = sum(map(bytes.__eq__, words, words[1:]))
-    return {word.strip(b".,;:!?") for word in distinct}, [
+    names = {word.strip(b".,;:!?") for word in distinct}
+    return names | {name[:WORD_START] + b"*" for name in names if len(name) > WORD_START}, [
         min(1.0, classes.count(b"##") / n), classes.count(b"AA") / max(len(text), 1), classes.count(b" # ") / n,
         classes.count(b"0") / max(len(text), 1), same / n, len(distinct) / n, min(1.0, len(words) / 20)]
 
@@ -60,7 +63,11 @@ class TextClassifier:
         columns = np.array([i for own in has for i in own], np.int64)
         row_of = np.repeat(np.arange(len(has)), [len(own) for own in has])
         forms = np.array([form for _, form in read]).reshape(len(texts), 7)
-        weights, shape, bias = np.zeros(len(names)), np.zeros(7), 0.0
+        # Weights start at half of what each word would say alone; without any texts, all documents count as good.
+        seen = np.array([counts[word] for word in names]).reshape(-1, 2)
+        good_odds = (seen[:, 1] + mean) / (seen[:, 0] - seen[:, 1] + 1 - mean)
+        weights = np.log(good_odds * (1 - mean) / mean) / 2 if names else np.zeros(0)
+        shape, bias = np.zeros(7), 0.0 if texts else 10.0
         squares, shape_squares, bias_square = np.full(len(names), 1e-8), np.full(7, 1e-8), 1e-8
         for _ in range(rounds if len(texts) else 0):  # gradient descent, each weight at its own pace
             score = np.bincount(row_of, weights[columns], len(has)) + forms @ shape + bias
@@ -164,7 +171,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``rejected`` for every document.
 
     Null text is empty; a null source or language is a site or section of its own. Without labels
-    the text counts for nothing and nothing is rejected. Other columns are ignored.
+    all documents count as good. Other columns are ignored.
     """
     return judged(documents.select("doc_id", "text", "source", "lang"), labels).select(
         "document.doc_id", "score", "site_share", "section_share", "probability",

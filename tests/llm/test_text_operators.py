@@ -304,3 +304,11 @@ def test_quality_on_held_out_documents(spark):
     assert kept.columns == df.columns and kept.where("doc_id < 240").count() == 160
     assert quality.judge_quality(df, labels.limit(0)).where("rejected").count() == 0
     assert quality.judge_quality(df.limit(0), labels).count() == 0
+
+
+def test_rare_forms_of_bad_words_count():
+    """Made-up insults: each text holds forms of one stem that no other text has."""
+    texts = [prose(i, 60) + (f" zorkel{i} zorkel{i}x" if i % 4 == 0 else "") for i in range(400)]
+    good = np.array([float(i % 4 > 0) for i in range(400)])
+    classifier = quality.TextClassifier([text.encode() for text in texts[:300]], good[:300])
+    assert [classifier.score(text.encode()) > 1.1 for text in texts[300:]] == (good[300:] > 0).tolist()
