@@ -5,15 +5,15 @@ landed rows read back, so callers see exactly what a later job will read. Writes
 whole-folder overwrites: a rerun leaves one copy, never two. A target folder therefore
 belongs to its dataset alone; pass a zone path, never a folder holding anything else.
 
-JSON lines split at any line, so a large source file is read by many tasks. CSV records
-may span lines, so each CSV file is read by one task: land large CSV sources as many files.
+Both kinds of source are read by many tasks, however large a file is. JSON lines split at any
+line. CSV records may span lines, so lines are read first and then joined to records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,8 +35,43 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every CSV record below the header of its file, as one column ``value``.
+
+    A line starts a record if an even number of quotes stands before it in its file. Quotes are summed
+    per file block, then line by line within each block; only records of several lines are grouped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+
+    def before_block(rows: DataFrame, count: str) -> DataFrame:
+        """Sum of ``count`` over all blocks of the file before each block."""
+        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        sums = rows.groupBy("file", "block").agg(F.sum(count).alias("own"))
+        return sums.select("file", "block", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
+
+    so_far = F.col("before") + F.sum("quotes").over(in_block)
+    placed = lines.join(before_block(lines, "quotes"), ["file", "block"]).select(
+        "file", "block", "line", "value", ((so_far - F.col("quotes")) % 2 == 0).cast("int").alias("starts"),
+        (so_far % 2 == 0).alias("ends"), ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("header"))
+    whole = placed.where("starts = 1 and ends and not header").select("value")
+    parts = placed.where("starts = 0 or not ends")
+    numbered = parts.join(before_block(parts, "starts"), ["file", "block"]).withColumn(
+        "record", F.col("before") + F.sum("starts").over(in_block))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    joined = numbered.groupBy("file", "record").agg(
+        F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("value"),
+        F.max("header").alias("header")).where("not header").select("value")
+    return whole.unionAll(joined).select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("value != ''")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Rows of the CSV files at ``path``; every file has a header line."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    return csv_records(spark, path).select(F.from_csv("value", columns, CSV_OPTIONS).alias("row")).select("row.*")
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

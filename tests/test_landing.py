@@ -61,3 +61,25 @@ def test_writes_count_their_rows_without_reading_back(spark, scratch):
     assert files.write_counting(some, lambda df: df.write.parquet(f"{scratch}/some")) == 1234
     none = some.where("n < 0")
     assert files.write_counting(none, lambda df: df.write.parquet(f"{scratch}/none")) == 0
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up reviews; many hold line breaks, so that records cross the places where the file is split.
+    texts = ["plain", 'said ""so""', "two\nlines", ',\n"\n\n",', "x" * 300 + "\n" + "y" * 900, None]
+    rows = [(f"m/{i}", "c", "True", "p", "Fresh", "4", "2020-01-01", texts[i % 6]) for i in range(2000)]
+    files.write_csv(spark.createDataFrame(rows, CRITIC_REVIEWS).coalesce(1), f"{scratch}/source")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(f"{scratch}/source").rdd.getNumPartitions() > 10
+        assert_same_rows(files.read_csv(spark, f"{scratch}/source", CRITIC_REVIEWS).collect(), rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_csv_from_other_writers(spark, scratch):
+    # Made-up file with Windows line ends, a blank line, a header over two lines and no final line end.
+    with open(f"{scratch}/a.csv", "w", newline="") as out:
+        out.write('"rotten\nlink",critic_name\r\nm/a,"Ann, ""A"""\r\n\r\nm/b,"B\r\nC"\r\nm/c,')
+    got = files.read_csv(spark, f"{scratch}/a.csv", CRITIC_REVIEWS).select("rotten_tomatoes_link", "critic_name")
+    assert_same_rows(got.collect(), [("m/a", 'Ann, "A"'), ("m/b", "B\r\nC"), ("m/c", None)])
