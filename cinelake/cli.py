@@ -1,9 +1,13 @@
-"""Run one named job over a tables folder and save its result.
+"""Run jobs from the command line: one named job over a tables folder, or the lake's regular work.
 
     python -m cinelake rating_by_genre /lake/tables /lake/out/rating_by_genre
-    spark-submit --py-files cinelake.zip cinelake/cli.py rating_by_genre /lake/tables /lake/out/x
+    python -m cinelake refresh /lake --user-reviews /in/reviews --movie-details /in/movies \\
+        --movie-catalog /in/catalog --critic-reviews /in/critics
+    python -m cinelake live /lake --feed /in/messages
 
-The output folder must not exist yet: the command never replaces existing data.
+A named job's output folder must not exist yet. ``land`` and ``refresh`` replace the datasets of the
+lake folder; ``live`` keeps its report tables up to date until it is stopped, and goes on where it
+was when started again.
 """
 
 from __future__ import annotations
@@ -11,8 +15,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from cinelake import jobs
+from cinelake.plans import zones
 from cinelake.session import create_session
+from cinelake.sources.feed import read_message_files, read_topic
+from cinelake.sources.report_tables import CatalogReportStore
+from cinelake.streaming.live import start_live_reports
 
 
 def job_names() -> list[str]:
@@ -26,17 +36,73 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="cinelake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables", help="folder holding <table>.parquet")
-    parser.add_argument("output", help="new folder for the result")
-    parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
-    args = parser.parse_args(argv)
-    spark = create_session(app_name=f"cinelake-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables)
+def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = getattr(jobs, args.command)(spark, args.tables)
     result.write.mode("errorifexists").format(args.format).save(args.output)
 
 
+def source_paths(args: argparse.Namespace) -> dict[str, str]:
+    return {name: path for name in zones.SOURCE_FORMATS if (path := getattr(args, name))}
+
+
+def report_store(spark: SparkSession, lake: str) -> CatalogReportStore:
+    return CatalogReportStore(spark, "reports", f"{lake}/reports")
+
+
+def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    zones.row_counts(spark, zones.land_raw_zone(spark, source_paths(args), f"{args.lake}/raw")).show(truncate=False)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    zones.refresh_all_reports(spark, source_paths(args), args.lake, report_store(spark, args.lake)).show(truncate=False)
+
+
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    messages = read_message_files(spark, args.feed) if args.feed else read_topic(spark, *args.topic)
+    catalog = spark.read.parquet(f"{args.lake}/transformation/catalog")
+    queries = start_live_reports(messages, catalog, report_store(spark, args.lake), f"{args.lake}/checkpoints", args.interval)
+    try:
+        if args.catch_up:
+            for query in queries.values():
+                query.processAllAvailable()
+        else:
+            spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries.values():
+            query.stop()
+
+
+def parse(argv: list[str] | None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="cinelake", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, run, text in (("land", land, "copy source files into the lake's raw zone"),
+                            ("refresh", refresh, "land all sources, clean them and replace the report tables")):
+        command = commands.add_parser(name, help=text)
+        command.set_defaults(run=run)
+        command.add_argument("lake", help="the lake's folder")
+        for source, (kind, _) in zones.SOURCE_FORMATS.items():
+            command.add_argument(f"--{source.replace('_', '-')}", required=run is refresh, help=f"{kind} files")
+    command = commands.add_parser("live", help="keep the live reports up to date; needs a refreshed lake")
+    command.set_defaults(run=live)
+    command.add_argument("lake", help="the lake's folder")
+    feed = command.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--feed", help="folder of message files")
+    feed.add_argument("--topic", nargs=2, metavar=("SERVERS", "TOPIC"), help="message topic")
+    command.add_argument("--interval", default="30 seconds", help="time between updates")
+    command.add_argument("--catch-up", action="store_true", help="stop once all waiting messages are counted")
+    for name in job_names():
+        command = commands.add_parser(name, help=(inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0].replace("%", "%%"))
+        command.set_defaults(run=run_job)
+        command.add_argument("tables", help="folder holding <table>.parquet")
+        command.add_argument("output", help="new folder for the result")
+        command.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
+    return parser.parse_args(argv)
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = parse(argv)
+    args.run(create_session(app_name=f"cinelake-{args.command}"), args)
+
+
 if __name__ == "__main__":
     main()
