@@ -8,7 +8,8 @@ in the corpus rules out all strings it owns. An anchor and the strings it owns s
 * pieces that differ are sorted: packed into shards, each shard gets a suffix array (Larsson-Sadakane
   refinement) and its common prefixes (Kasai's rule), which show the strings that repeat within it.
   An anchor with more pieces than one shard holds is cut over several, and strings found in two of
-  them are matched by binary search.
+  them are matched by binary search. Very common anchors are also cut over several tasks; each then
+  gets the sorted digests of the strings that other tasks hold too, and searches them the same way.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from cinelake.llm.suffix_arrays import common_prefixes, suffix_array
 PASSAGE_BYTES = 200
 GRAM_BYTES = 32
 SHARD_BYTES = 1 << 20
+#: Bytes of one anchor's pieces, copies included, that go to one task; a more common anchor is spread over several.
+PART_BYTES = 8 << 20
 
 PLACE_BITS = np.uint64((1 << 28) - 1)
 BYTE_CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
@@ -79,8 +82,9 @@ def repeated_in_shard(text: np.ndarray, copies: np.ndarray) -> np.ndarray:
     return repeated & (copies > 0)
 
 
-def repeated_windows(pieces: list[tuple[bytes, int]]) -> list[np.ndarray]:
-    """For each piece (text, copies) which of its strings repeat, within it or in another piece."""
+def repeated_windows(pieces: list[tuple[bytes, int]], elsewhere: np.ndarray) -> list[np.ndarray]:
+    """For each piece (text, copies) which of its strings repeat, within it, in another piece or, by the
+    digests ``elsewhere``, in another task's pieces."""
     shards: list[list[tuple[bytes, int]]] = [[]]
     size = 0
     for piece in pieces:
@@ -97,11 +101,11 @@ def repeated_windows(pieces: list[tuple[bytes, int]]) -> list[np.ndarray]:
         copies = np.repeat([n for _, n in shard], lengths)
         copies[np.repeat(ends, lengths) - np.arange(len(text)) < PASSAGE_BYTES] = 0
         found.append((repeated_in_shard(text, copies), copies > 0, ends))
-        if len(shards) > 1:
+        if len(shards) > 1 or len(elsewhere):
             digests.append(gram_hashes(text, PASSAGE_BYTES)[copies[:len(text) - PASSAGE_BYTES + 1] > 0])
     if digests:
         every = np.sort(np.concatenate([np.unique(d) for d in digests]))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
+        shared = np.unique(np.concatenate((every[1:][every[1:] == every[:-1]], elsewhere)))
         for (repeated, owned, _), own in zip(found, digests):
             at = np.minimum(np.searchsorted(shared, own), max(len(shared) - 1, 0))
             repeated[owned] |= shared[at] == own if len(shared) else False
@@ -128,12 +132,24 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.array(pieces, np.uint64).view(np.int64))], names)
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings in each piece."""
+    for batch in batches:
+        found = [gram_hashes(np.frombuffer(data, np.uint8), PASSAGE_BYTES) for data in batch["data"].to_pylist()]
+        sizes = [len(own) for own in found]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch["anchor"].to_numpy(), sizes)), pa.array(np.repeat(batch["part"].to_numpy(), sizes)),
+             pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["anchor", "part", "digest"])
+
+
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces arrive by anchor. Returns the ranges of each piece's strings that repeat."""
+    """Pieces arrive by anchor and part, after the digests their part shares with others. Returns the
+    ranges of each piece's strings that repeat."""
 
-    def ranges(pack: list[tuple]) -> pa.RecordBatch:
+    def ranges(pack: list[tuple], elsewhere: list[np.ndarray]) -> pa.RecordBatch:
         out: list[tuple] = []
-        for (anchor, piece, _, _), repeated in zip(pack, repeated_windows([(data, n) for _, _, n, data in pack])):
+        windows = repeated_windows([(data, n) for *_, n, data in pack], np.concatenate(elsewhere))
+        for (anchor, _, piece, _, _), repeated in zip(pack, windows):
             edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.view(np.int8), [0]))))
             out += [(anchor, piece, a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
         types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
@@ -141,16 +157,21 @@ def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           ["anchor", "piece", "first", "last"])
 
     pack: list[tuple] = []
+    elsewhere: list[np.ndarray] = []
     size = 0
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "piece", "copies", "data"))):
-            if size >= SHARD_BYTES and row[0] != pack[-1][0]:
-                yield ranges(pack)
-                pack, size = [], 0
+        elsewhere.append(batch["shared"].flatten().to_numpy().view(np.uint64))
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "part", "piece", "copies", "data"))):
+            if row[-1] is None:
+                continue
+            if size >= SHARD_BYTES and row[:2] != pack[-1][:2]:
+                yield ranges(pack, elsewhere)
+                # Digests of the next part may have come with the batch before.
+                pack, elsewhere, size = [], elsewhere[-2:], 0
             pack.append(row)
-            size += len(row[3])
+            size += len(row[-1])
     if pack:
-        yield ranges(pack)
+        yield ranges(pack, elsewhere)
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
@@ -158,16 +179,25 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     ``rows`` has a number ``row`` for each text and the text."""
     owners = rows.mapInArrow(_anchor_rows, "row long, start int, owned int, anchor long, piece long")
     repeated = saved(owners.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"),
-                                                  F.max("piece").alias("high"))
-                     .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
+                                                  F.max("piece").alias("high"),
+                                                  F.sum(F.col("owned") + PASSAGE_BYTES - 1).alias("bytes"))
+                     .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"),
+                                            F.ceil(F.col("bytes") / PART_BYTES).alias("parts")), "anchors")
     owners = saved(owners.join(repeated, "anchor"), "anchored")
     alike, mixed = owners.where("not differ"), owners.where("differ").drop("differ")
-    pieces = mixed.groupBy("anchor", "piece").agg(F.count("*").alias("copies"),
-                                                  F.min(F.struct("row", "start", "owned")).alias("at"))
-    texts = pieces.join(rows, F.col("at.row") == F.col("row")).select(
-        "anchor", "piece", "copies",
-        F.substring(F.col("text").cast("binary"), F.col("at.start") + 1, F.col("at.owned") + PASSAGE_BYTES - 1).alias("data"))
-    ranges = (texts.repartition("anchor").sortWithinPartitions("anchor")
+    pieces = mixed.groupBy("anchor", "piece", "parts").agg(F.count("*").alias("copies"),
+                                                           F.min(F.struct("row", "start", "owned")).alias("at"))
+    texts = saved(pieces.join(rows, F.col("at.row") == F.col("row")).select(
+        "anchor", F.pmod("piece", "parts").alias("part"), "parts", "piece", "copies",
+        F.substring(F.col("text").cast("binary"), F.col("at.start") + 1, F.col("at.owned") + PASSAGE_BYTES - 1).alias("data")),
+        "pieces")
+    shared = (texts.where("parts > 1").select("anchor", "part", "data")
+              .mapInArrow(_digests, "anchor long, part long, digest long")
+              .groupBy("anchor", "digest").agg(F.collect_set("part").alias("parts")).where(F.size("parts") > 1)
+              .select("anchor", F.explode("parts").alias("part"), "digest")
+              .groupBy("anchor", "part").agg(F.collect_list("digest").alias("shared")))
+    ranges = (texts.drop("parts").unionByName(shared, allowMissingColumns=True)
+              .repartition("anchor", "part").sortWithinPartitions("anchor", "part", F.asc_nulls_first("piece"))
               .mapInArrow(_sorted_pieces, "anchor long, piece long, first int, last int"))
     spans = alike.select("row", "start", (F.col("start") + F.col("owned") + PASSAGE_BYTES - 1).alias("end")).unionAll(
         mixed.join(ranges, ["anchor", "piece"]).select(

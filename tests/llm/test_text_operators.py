@@ -181,9 +181,11 @@ def test_suffix_arrays_match_sorting():
                 assert text[a:a + n] == text[b:b + n] and text[a + n:a + n + 1] != text[b + n:b + n + 1]
 
 
-@pytest.mark.parametrize("shard", [repeated_passages.SHARD_BYTES, 1500])
-def test_repeats_match_all_strings(spark, monkeypatch, shard):
+@pytest.mark.parametrize("shard, part", [(repeated_passages.SHARD_BYTES, repeated_passages.PART_BYTES),
+                                         (1500, repeated_passages.PART_BYTES), (1500, 1000), (400, 300)])
+def test_repeats_match_all_strings(spark, monkeypatch, shard, part):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard)
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", part)  # a low limit spreads common anchors over tasks
     common = prose(20, 60)
     texts = ODD_TEXTS[:8] + ODD_TEXTS[9:] + [prose(30 + i, 30) + common[i:] + "ä" * i + prose(60 + i, 30) for i in range(25)]
     texts += ["ab" * 300, common[:199], common[:200], common[:200]]
