@@ -22,7 +22,7 @@ from cinelake.plans import zones
 from cinelake.session import create_session
 from cinelake.sources.feed import read_message_files, read_topic
 from cinelake.sources.report_tables import CatalogReportStore
-from cinelake.streaming.live import start_live_reports
+from cinelake.streaming.live import catch_up, start_live_reports
 
 
 def job_names() -> list[str]:
@@ -61,12 +61,11 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = read_message_files(spark, args.feed) if args.feed else read_topic(spark, *args.topic)
     catalog = spark.read.parquet(f"{args.lake}/transformation/catalog")
     queries = start_live_reports(messages, catalog, report_store(spark, args.lake), f"{args.lake}/checkpoints", args.interval)
+    if args.catch_up:
+        catch_up(queries)
+        return
     try:
-        if args.catch_up:
-            for query in queries.values():
-                query.processAllAvailable()
-        else:
-            spark.streams.awaitAnyTermination()
+        spark.streams.awaitAnyTermination()
     finally:
         for query in queries.values():
             query.stop()

@@ -30,6 +30,7 @@ from cinelake.sources.report_tables import CatalogReportStore
 from cinelake.sources.tables import read_table, table_path
 from cinelake.streaming import landing
 from cinelake.streaming import reports as live
+from cinelake.streaming.live import catch_up, live_table_totals, start_live_reports
 from cinelake.streaming.sinks import Shape, SnapshotSink, UpsertLog, run_snapshot_report, run_upsert_report
 
 
@@ -333,6 +334,16 @@ def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return critics.critic_agreement(read_table(spark, data_dir, "critic_reviews"))
 
 
+def critic_scores_by_critic_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per critic and publisher the forms of their scores and the likely scale of bare numbers."""
+    return critics.critic_scores_by_critic_scale(read_table(spark, data_dir, "critic_reviews"))
+
+
+def spoiler_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, how many spoiler and other reviews use it, and its lift in spoilers."""
+    return review_insights.spoiler_words(read_table(spark, data_dir, "user_reviews"))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column of the five source tables: rows, nulls and empty values."""
     names = ["user_reviews", "movie_details", "movie_catalog", "critic_reviews", "critic_messages"]
@@ -362,6 +373,27 @@ def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews recovered from undecodable messages, written beside the ones that stay in quarantine."""
+    folder = work_folder(spark, "feed")
+    feed = read_table(spark, data_dir, "critic_messages")
+    messages.recover_rejected_messages(feed).write.parquet(f"{folder}/recovered")
+    messages.unusable_messages(feed).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/recovered")
+
+
+def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critic-review history merged with the feed in table critic_review_history, each review once;
+    messages that can't be used go to a quarantine folder."""
+    folder = work_folder(spark, "history")
+    store = report_store(spark, folder)
+    feed = read_table(spark, data_dir, "critic_messages")
+    messages.unusable_messages(feed).write.parquet(f"{folder}/quarantine")
+    store.replace("critic_review_history",
+                  messages.merge_feed_into_history(read_table(spark, data_dir, "critic_reviews"), feed))
+    return store.read("critic_review_history")
+
+
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, late messages and the largest lateness, to size a watermark."""
     return messages.late_message_report(read_table(spark, data_dir, "critic_messages"))
@@ -477,3 +509,17 @@ def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "stream")
     landing.land_distinct_messages(_feed(spark, data_dir), f"{folder}/distinct", f"{folder}/checkpoint")
     return landing.read_distinct_messages(spark, f"{folder}/distinct")
+
+
+def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most reviewed movies of each hour of the live feed, re-sent copies counted once."""
+    return messages.trending_titles(stream_distinct_messages(spark, data_dir), read_table(spark, data_dir, "movie_catalog"))
+
+
+def run_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four live report tables brought up to date in one run; rows and counted reviews per table."""
+    folder = work_folder(spark, "live")
+    store = report_store(spark, folder)
+    catalog = read_table(spark, data_dir, "movie_catalog")
+    catch_up(start_live_reports(_feed(spark, data_dir), catalog, store, f"{folder}/checkpoints", interval=None))
+    return live_table_totals(spark, store)

@@ -119,3 +119,30 @@ def critic_agreement(critic_reviews: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("verdicts"), judged.alias("judged_verdicts"), agreed.alias("agreed_verdicts"),
              F.try_divide(agreed, judged).alias("agreement_share"))
     )
+
+
+#: Denominators of fraction scores.
+SCORE_SCALES = [4, 5, 10, 100]
+
+
+def critic_scores_by_critic_scale(critic_reviews: DataFrame) -> DataFrame:
+    """Per critic and publisher the forms of their scores, and the scale that bare numbers seem to have.
+
+    That scale is the denominator most used in the pair's fraction scores, of those no smaller than its
+    largest bare number; NULL on a tie, without such fractions or without bare numbers.
+    """
+    score = F.trim("review_score")
+    number = "[0-9]+([.][0-9]+)?"
+    forms = {f"out_of_{scale}": score.rlike(rf"\A{number}/{scale}\z") for scale in SCORE_SCALES}
+    forms |= {"letters": score.rlike(r"\A[A-F][+-]?\z"), "bare_numbers": score.rlike(rf"\A{number}\z")}
+    counts = [F.count_if(matches).alias(name) for name, matches in forms.items()]
+    largest = F.max(F.when(forms["bare_numbers"], score.cast("double"))).alias("largest")
+    grouped = critic_reviews.where(score != "").groupBy("critic_name", "publisher_name").agg(
+        *counts, F.count(F.lit(1)).alias("scores"), largest)
+    used = F.filter(F.array(*[F.struct(F.col(f"out_of_{scale}").alias("n"), F.lit(scale).alias("scale")) for scale in SCORE_SCALES]),
+                    lambda option: (option["n"] > 0) & (option["scale"] >= F.col("largest")))
+    best = F.filter(used, lambda option: option["n"] == F.array_max(used)["n"])
+    return grouped.select(
+        "critic_name", "publisher_name", *forms, (F.col("scores") - sum(F.col(name) for name in forms)).alias("other_scores"),
+        F.when(F.size(best) == 1, F.get(best, F.lit(0))["scale"]).alias("bare_scale"),
+    )

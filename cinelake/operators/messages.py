@@ -75,6 +75,76 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_json_escapes(text: Column) -> Column:
+    r"""``text`` with the escapes ``\xHH`` and ``\UHHHHHHHH`` written as JSON has them.
+
+    A backslash that is itself escaped starts no escape. Characters beyond U+FFFF, which JSON escapes
+    can't name singly, are put in as they are; U+0001, which no valid message holds, marks their places.
+    """
+    start = r"(?<!\\)((?:\\\\)*)\\"
+    short = F.regexp_replace(text, start + "x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    short = F.regexp_replace(short, start + "U0000([0-9a-fA-F]{4})", r"$1\\u$2")
+    parts = F.split(F.regexp_replace(short, start + "U(000[1-9a-fA-F][0-9a-fA-F]{4}|0010[0-9a-fA-F]{4})", "$1\x01$2"), "\x01")
+    return F.concat(F.get(parts, F.lit(0)), F.array_join(F.transform(
+        F.slice(parts, 2, F.size(parts)),
+        lambda part: F.concat(F.decode(F.unhex(F.substring(part, 1, 8)), "UTF-32"), F.substr(part, F.lit(9)))), ""))
+
+
+def _review_texts(messages: DataFrame, value: Column, *keep: str) -> DataFrame:
+    """The eight fields as text, nothing changed, of the messages whose ``value`` decodes."""
+    record, ok = _parsed(value)
+    return messages.where(ok).select(*keep, *[record[name].alias(name) for name in CRITIC_FIELDS])
+
+
+def recover_rejected_messages(messages: DataFrame) -> DataFrame:
+    r"""Reviews in messages that do not decode only because they hold ``\xHH`` or ``\UHHHHHHHH`` escapes.
+
+    Fields are text, with escapes resolved and nothing else changed. Messages that decode anyway, cut
+    or junk text and bytes that aren't UTF-8 give no row.
+    """
+    text = F.col("value").cast("string")
+    rejected = messages.where(~decodable(F.col("value")) & F.is_valid_utf8(text) & ~F.contains(text, F.lit("\x01")))
+    return _review_texts(rejected, _with_json_escapes(text), "partition", "offset", "timestamp")
+
+
+def merge_feed_into_history(critic_reviews: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each distinct review of the history and the feed once, with how often either holds it.
+
+    Messages count if they decode or can be recovered. Empty fields are null; reviews are the same if
+    all eight fields are. Copies are counted before they are shuffled.
+    """
+    feed = _review_texts(messages, F.col("value")).unionByName(
+        recover_rejected_messages(messages).select(*CRITIC_FIELDS))
+    fields = [F.nullif(F.col(name), F.lit("")).alias(name) for name in CRITIC_FIELDS]
+    both = critic_reviews.select(*fields, F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
+        feed.select(*fields, F.lit(0), F.lit(1)))
+    return both.groupBy(*CRITIC_FIELDS).agg(F.sum("old").alias("history_copies"), F.sum("new").alias("feed_copies"))
+
+
+def unusable_messages(messages: DataFrame) -> DataFrame:
+    """Messages that neither decode nor can be recovered, with the value as text."""
+    recovered = recover_rejected_messages(messages).select("partition", "offset")
+    return undecodable_messages(messages).join(recovered, ["partition", "offset"], "left_anti")
+
+
+def trending_titles(decoded: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
+    """Per clock hour (UTC) the ``top`` movies with the most reviews, beside their count an hour earlier.
+
+    ``decoded`` holds each message once. Ties are ordered by link. A link that the catalog lacks has no
+    title; of several titles the first in code point order counts.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    counts = decoded.where("rotten_tomatoes_link != ''").groupBy(hour.alias("hour"), "rotten_tomatoes_link").agg(
+        F.count(F.lit(1)).alias("review_count"))
+    before = counts.select((F.col("hour") + 1).alias("hour"), "rotten_tomatoes_link", F.col("review_count").alias("previous"))
+    order = Window.partitionBy("hour").orderBy(F.desc("review_count"), "rotten_tomatoes_link")
+    titles = catalog.groupBy("rotten_tomatoes_link").agg(F.min("movie_title").alias("movie_title"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (ranked.join(before, ["hour", "rotten_tomatoes_link"], "left").join(titles, "rotten_tomatoes_link", "left")
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rank", "rotten_tomatoes_link", "movie_title",
+                    "review_count", F.coalesce("previous", F.lit(0)).alias("previous_hour_reviews")))
+
+
 # Offsets per block in the lateness scan. A block's messages share one task, so the
 # block size, not the size of a topic partition, bounds the work any task does.
 OFFSET_BLOCK = 100_000

@@ -192,3 +192,20 @@ def genre_popularity_by_year(clean_reviews: DataFrame, clean_movies: DataFrame)
         (F.col("review_count") / F.sum("counted_once").over(own_year)).alias("review_share"),
         F.rank().over(own_year.orderBy(F.desc("review_count"))).cast("long").alias("popularity_rank"),
     )
+
+
+def spoiler_words(user_reviews: DataFrame) -> DataFrame:
+    """Per word, how many spoiler and other reviews use it, and how much likelier it is in spoilers.
+
+    Words are runs of letters and combining marks of the lower-cased text; a review counts once for each of
+    its words. ``lift`` is NULL where no other review has the word.
+    """
+    flagged = user_reviews.where("is_spoiler is not null and review_text != ''")
+    spoiler = F.count_if("is_spoiler")
+    other = F.count_if(~F.col("is_spoiler"))
+    spoilers, others = flagged.agg(spoiler, other).first()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    counts = flagged.select("is_spoiler", F.explode(words).alias("word")).groupBy("word").agg(
+        spoiler.alias("spoiler_reviews"), other.alias("other_reviews"))
+    share = F.try_divide(F.col("spoiler_reviews"), F.lit(spoilers))
+    return counts.withColumn("lift", F.try_divide(share, F.col("other_reviews") / F.lit(max(others, 1))))
