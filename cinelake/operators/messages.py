@@ -36,15 +36,20 @@ _PARSE_OPTIONS = {
 }
 
 
-def _parsed(value: Column) -> tuple[Column, Column]:
+def _elements(text: Column) -> Column:
     # The parser ignores what follows a complete value. As the first of two list elements, the
     # message must end where its object does.
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"."}}]')), _MESSAGE_SCHEMA, _PARSE_OPTIONS)
+
+
+def _complete(elements: Column) -> Column:
+    return (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & F.get(elements, F.lit(1))[_END].isNotNull()
+
+
+def _parsed(value: Column) -> tuple[Column, Column]:
     text = value.cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"."}}]')), _MESSAGE_SCHEMA, _PARSE_OPTIONS)
-    record = F.get(elements, F.lit(0))
-    decodable = F.coalesce(F.is_valid_utf8(text) & (F.size(elements) == 2) & record.isNotNull()
-                           & F.get(elements, F.lit(1))[_END].isNotNull(), F.lit(False))
-    return record, decodable
+    elements = _elements(text)
+    return F.get(elements, F.lit(0)), F.coalesce(F.is_valid_utf8(text) & _complete(elements), F.lit(False))
 
 
 def decodable(value: Column) -> Column:
@@ -85,15 +90,15 @@ def _with_json_escapes(text: Column) -> Column:
     short = F.regexp_replace(text, start + "x([0-9a-fA-F]{2})", r"$1\\u00$2")
     short = F.regexp_replace(short, start + "U0000([0-9a-fA-F]{4})", r"$1\\u$2")
     parts = F.split(F.regexp_replace(short, start + "U(000[1-9a-fA-F][0-9a-fA-F]{4}|0010[0-9a-fA-F]{4})", "$1\x01$2"), "\x01")
-    return F.concat(F.get(parts, F.lit(0)), F.array_join(F.transform(
-        F.slice(parts, 2, F.size(parts)),
-        lambda part: F.concat(F.decode(F.unhex(F.substring(part, 1, 8)), "UTF-32"), F.substr(part, F.lit(9)))), ""))
+    return F.array_join(F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(
+        F.concat(F.decode(F.unhex(F.substring(part, 1, 8)), "UTF-32"), F.substr(part, F.lit(9))))), "")
 
 
-def _review_texts(messages: DataFrame, value: Column, *keep: str) -> DataFrame:
-    """The eight fields as text, nothing changed, of the messages whose ``value`` decodes."""
-    record, ok = _parsed(value)
-    return messages.where(ok).select(*keep, *[record[name].alias(name) for name in CRITIC_FIELDS])
+def _review_texts(messages: DataFrame, text: Column, *keep: str) -> DataFrame:
+    """The eight fields as text, nothing changed, of the messages whose ``text`` decodes."""
+    # Each text is parsed once: what it gives is named inside the expression, then unfolded to a row or none.
+    review = F.transform(F.array(_elements(text)), lambda elements: F.when(_complete(elements), F.slice(elements, 1, 1)))
+    return messages.where(F.is_valid_utf8(F.col("value").cast("string"))).select(*keep, F.inline(F.get(review, F.lit(0)))).drop(_END)
 
 
 def recover_rejected_messages(messages: DataFrame) -> DataFrame:
@@ -103,7 +108,8 @@ def recover_rejected_messages(messages: DataFrame) -> DataFrame:
     or junk text and bytes that aren't UTF-8 give no row.
     """
     text = F.col("value").cast("string")
-    rejected = messages.where(~decodable(F.col("value")) & F.is_valid_utf8(text) & ~F.contains(text, F.lit("\x01")))
+    escaped = messages.where(text.rlike(r"\\[xU]") & ~F.contains(text, F.lit("\x01")))
+    rejected = escaped.where(~decodable(F.col("value")))
     return _review_texts(rejected, _with_json_escapes(text), "partition", "offset", "timestamp")
 
 
@@ -113,7 +119,7 @@ def merge_feed_into_history(critic_reviews: DataFrame, messages: DataFrame) -> D
     Messages count if they decode or can be recovered. Empty fields are null; reviews are the same if
     all eight fields are. Copies are counted before they are shuffled.
     """
-    feed = _review_texts(messages, F.col("value")).unionByName(
+    feed = _review_texts(messages, F.col("value").cast("string")).unionByName(
         recover_rejected_messages(messages).select(*CRITIC_FIELDS))
     fields = [F.nullif(F.col(name), F.lit("")).alias(name) for name in CRITIC_FIELDS]
     both = critic_reviews.select(*fields, F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
