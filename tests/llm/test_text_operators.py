@@ -295,6 +295,24 @@ def test_license_notices(spark):
     assert got == [None] * 8 + ["Apache-2.0", "MIT", None, "MIT"]
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("Released under the BSD License", "BSD"), ("Released under the MIT License", "MIT"), ("Distributed under MIT licence", "MIT"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("licensed under the GNU General Public License (GPL) v3", "GPL-3.0"), ("released under the GPL", "GPL"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"), ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"), ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"),
+    ("available under the ISC license", "ISC"),
+    ("released under CC0 1.0 Universal", "CC0-1.0"), ("SPDX-License-Identifier: AGPL-3.0-or-later", "AGPL-3.0"),
+    ("Released under the Imaginary License", None)])
+def test_licenses_that_differ_in_a_word(notice, license):
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    words = decontaminate.words_of(f"{prose(1, 20)}. {notice}. {prose(2, 20)}".encode())
+    assert [match[0] for match in index.find(words)] == ([license] if license else [])
+
+
 def test_quality_on_held_out_documents(spark):
     texts = [prose(i, 80) if i % 3 else prose(i, 40).replace(" ", "### ") for i in range(240)]
     df = documents(spark, texts + ODD_TEXTS[:3])
