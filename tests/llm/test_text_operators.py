@@ -261,6 +261,17 @@ def test_main_text_of_odd_pages(spark):
                    5: "Something else entirely"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<section id='related-work'><h2>Related work</h2><p>Others</p></section><h2 id=search>Search</h2><p>How</p>",
+     ["Related work", "Others", "Search", "How"]),
+    ("<section id=comments><h2>Comments</h2><p>start with #</section>", ["Comments", "start with #"]),
+    ("<div class='notice-period'>A month</div><div class='wide share'>Send</div>", ["A month"]),
+    ("<p class=ad>Buy<p>One<p>Two", ["One", "Two"]), ("<p class=ad><b>Buy<h2>Title</h2>Text", ["Title", "Text"]),
+    ("<ul><li class=ad>Buy<ul><li>now</ul><li>One</ul>", ["One"]), ("<dl><dt class=ad>Buy<dd>One<dt>Two</dl>", ["One", "Two"])])
+def test_articles_keep_their_text(html, text):
+    assert page_text.read_page(f"<article>{html}</article>")[0] == text
+
+
 def test_url_rules(spark):
     urls = {1: "http://www.EXAMPLE.com/en/x?y", 2: "https://sub.www.example.com/en/", 3: "ftp://notexample.com/en/a", 4: None,
             5: "no scheme/en/", 6: "http://example.com", 7: "http://m.example.com/en/#a", 8: "http://a.net/es/1", 9: "http://a.net/es"}
