@@ -272,6 +272,16 @@ def test_articles_keep_their_text(html, text):
     assert page_text.read_page(f"<article>{html}</article>")[0] == text
 
 
+@pytest.mark.parametrize("group", [page_text.HOST_PAGES, 3])
+def test_boilerplate_is_found_in_the_whole_host(spark, monkeypatch, group):
+    monkeypatch.setattr(page_text, "HOST_PAGES", group)  # a low limit cuts the host into groups
+    menu = "<div>Home News Sport Weather Contact About us</div>"
+    rows = [(i, f"http://a.example/{i}", f"{menu if i % 8 < 5 else ''}<p>{prose(i, 30)}</p>") for i in range(40)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in got} == {i: prose(i, 30) for i in range(40)}
+    assert all(row.n_chars == len(row.text) for row in got)
+
+
 def test_url_rules(spark):
     urls = {1: "http://www.EXAMPLE.com/en/x?y", 2: "https://sub.www.example.com/en/", 3: "ftp://notexample.com/en/a", 4: None,
             5: "no scheme/en/", 6: "http://example.com", 7: "http://m.example.com/en/#a", 8: "http://a.net/es/1", 9: "http://a.net/es"}
