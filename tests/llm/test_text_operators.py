@@ -282,6 +282,18 @@ def test_boilerplate_is_found_in_the_whole_host(spark, monkeypatch, group):
     assert all(row.n_chars == len(row.text) for row in got)
 
 
+def test_quotations_and_copies_are_no_boilerplate(spark):
+    menu, quotation = "<div>Home News Sport Weather Contact About us</div>", "to be or not to be that is the question"
+    own = [f"{prose(i, 20)} {quotation if i < 2 else ''} {prose(50 + i, 20)}" for i in range(20)]
+    rows = [(i, f"http://a.example/{i}", f"{menu}<p>{text}</p>") for i, text in enumerate(own)]
+    rows += [(100 + i, f"http://a.example/copy/{i}", rows[3][2]) for i in range(30)]
+    rows += [(200 + i, f"http://b.example/{i}", "<p>One page that is served under two addresses</p>") for i in range(2)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: " ".join(text.split()) for i, text in enumerate(own)}
+    assert {row.page_id: row.text for row in got} == expected | {100 + i: expected[3] for i in range(30)} | {
+        200 + i: "One page that is served under two addresses" for i in range(2)}
+
+
 def test_url_rules(spark):
     urls = {1: "http://www.EXAMPLE.com/en/x?y", 2: "https://sub.www.example.com/en/", 3: "ftp://notexample.com/en/a", 4: None,
             5: "no scheme/en/", 6: "http://example.com", 7: "http://m.example.com/en/#a", 8: "http://a.net/es/1", 9: "http://a.net/es"}
