@@ -294,6 +294,11 @@ def test_quotations_and_copies_are_no_boilerplate(spark):
         200 + i: "One page that is served under two addresses" for i in range(2)}
 
 
+def test_only_cut_off_tags_are_dropped():
+    ends = {"under <5 euros a day": "under <5 euros a day", "a < b": "a < b", "cut <b": "cut", "cut </": "cut", "cut <!-- x": "cut"}
+    assert {html: "\n".join(page_text.read_page(f"<p>{html}")[1]) for html in ends} == ends
+
+
 def test_url_rules(spark):
     urls = {1: "http://www.EXAMPLE.com/en/x?y", 2: "https://sub.www.example.com/en/", 3: "ftp://notexample.com/en/a", 4: None,
             5: "no scheme/en/", 6: "http://example.com", 7: "http://m.example.com/en/#a", 8: "http://a.net/es/1", 9: "http://a.net/es"}
