@@ -162,12 +162,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id, with all its columns."""
-    groups = saved(near_duplicate_groups(documents), "near-duplicates")
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    # Rows that share a doc_id all stay so far; repeated ones go too.
-    unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
+    # Texts may share a doc_id, so rows are told apart by both; null doc_ids come last.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = near_duplicate_groups(documents.select(row.alias("doc_id"), "text"))
+    first = saved(groups.where("doc_id <=> component_id").groupBy(
+        F.col("doc_id.doc_id").alias("first_id"), F.col("doc_id.digest").alias("first_digest")).count(), "near-duplicates")
+    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_digest")),
+                          "left_semi")
+    # Rows equal in doc_id and text all stay so far; repeated ones go too.
+    return kept if first.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def group_document_table(spark: SparkSession, folder: str) -> DataFrame:

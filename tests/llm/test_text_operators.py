@@ -123,6 +123,12 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert simhash_dedup.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_under_one_id_leave_one(spark):
+    text = prose(9, 120)
+    df = documents(spark, [text, text + " ", prose(8, 90)]).selectExpr("7L doc_id", "text")
+    assert sorted(row.text.strip() for row in simhash_dedup.drop_near_duplicates(df).collect()) == sorted([text, prose(8, 90)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id a", "id + 1 b").unionAll(spark.sql("select 100L a, 101L b"))
     roots = {row.member: row.root for row in connected_components(links).collect()}
