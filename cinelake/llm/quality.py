@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from cinelake.llm.common import others, read_table, restored, saved, text_bytes
 
 #: Most labelled documents that the classifier is fitted on, drawn by hash of their ids.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 6000
 #: A document is rejected if it is less likely good than this.
 MIN_PROBABILITY = 0.75
 #: Bytes of a longer word's beginning that count as a word too, so that rare forms of a known word tell something.
@@ -31,14 +32,15 @@ CLASSES = bytes(ord("A") if 65 <= b <= 90 else ord("a") if b >= 128 or chr(b).is
                 else ord(" ") if b in b" \t\n\r\x0b\f" else ord("#") for b in range(256))
 
 
-def read_text(text: bytes) -> tuple[set[bytes], list[float]]:
-    """The distinct words of a text and their beginnings, and shares that tell prose from junk: symbols,
+def read_text(text: bytes) -> tuple[list[int], list[float]]:
+    """Hashes of the distinct words of a text and of their beginnings, and shares that tell prose from junk: symbols,
     capitals, digits, repeated and distinct words."""
     words, classes = text.lower().split(), text.translate(CLASSES)
     n, distinct = max(len(words), 1), set(words)
     same = sum(map(bytes.__eq__, words, words[1:]))
     names = {word.strip(b".,;:!?") for word in distinct}
-    return names | {name[:WORD_START] + b"*" for name in names if len(name) > WORD_START}, [
+    names |= {name[:WORD_START] + b"*" for name in names if len(name) > WORD_START}
+    return [xxhash.xxh64_intdigest(name) for name in names], [
         min(1.0, classes.count(b"##") / n), classes.count(b"AA") / max(len(text), 1), classes.count(b" # ") / n,
         classes.count(b"0") / max(len(text), 1), same / n, len(distinct) / n, min(1.0, len(words) / 20)]
 
@@ -46,32 +48,27 @@ def read_text(text: bytes) -> tuple[set[bytes], list[float]]:
 class TextClassifier:
     """Logistic regression on the words a text has and on its form."""
 
-    def __init__(self, texts: list[bytes], good: np.ndarray, rounds: int = 200):
-        read = [read_text(text) for text in texts]
-        counts: dict[bytes, list[float]] = {}
-        for (words, _), is_good in zip(read, good.tolist()):
-            for word in words:
-                count = counts.setdefault(word, [0, 0])
-                count[0] += 1
-                count[1] += is_good
+    def __init__(self, texts: list[bytes] | list[tuple[np.ndarray, list[float]]], good: np.ndarray, rounds: int = 200):
+        """``texts`` may also be given as :func:`read_text` reads them, which takes less memory."""
+        read = [read_text(text) if isinstance(text, bytes) else text for text in texts]
+        words = np.concatenate([np.empty(0, np.uint64), *(np.array(own, np.uint64) for own, _ in read)])
+        row_of = np.repeat(np.arange(len(read)), [len(own) for own, _ in read])
+        names, columns, n = np.unique(words, return_inverse=True, return_counts=True)
+        own = np.bincount(columns, good[row_of], len(names))
         # Only words whose share of good documents is no chance: over 3.5 standard errors from the mean.
         mean = float(good.mean()) if len(good) else 0.0
-        names = sorted(word for word, (n, own) in counts.items()
-                       if (own - n * mean)**2 > 3.5**2 * n * mean * (1 - mean))
-        number = {word: i for i, word in enumerate(names)}
-        has = [[number[w] for w in words if w in number] for words, _ in read]
-        columns = np.array([i for own in has for i in own], np.int64)
-        row_of = np.repeat(np.arange(len(has)), [len(own) for own in has])
+        telling = (own - n * mean)**2 > 3.5**2 * n * mean * (1 - mean)
+        row_of, columns = row_of[telling[columns]], (np.cumsum(telling) - 1)[columns[telling[columns]]]
+        names, n, own = names[telling].tolist(), n[telling], own[telling]
         forms = np.array([form for _, form in read]).reshape(len(texts), 7)
         # Weights start at half of what each word would say alone; without any texts, all documents count as good.
-        seen = np.array([counts[word] for word in names]).reshape(-1, 2)
-        good_odds = (seen[:, 1] + mean) / (seen[:, 0] - seen[:, 1] + 1 - mean)
+        good_odds = (own + mean) / (n - own + 1 - mean)
         weights = np.log(good_odds * (1 - mean) / mean) / 2 if names else np.zeros(0)
         shape, bias = np.zeros(7), 0.0 if texts else 10.0
         squares, shape_squares, bias_square = np.full(len(names), 1e-8), np.full(7, 1e-8), 1e-8
         for _ in range(rounds if len(texts) else 0):  # gradient descent, each weight at its own pace
-            score = np.bincount(row_of, weights[columns], len(has)) + forms @ shape + bias
-            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - good) / len(has)
+            score = np.bincount(row_of, weights[columns], len(texts)) + forms @ shape + bias
+            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - good) / len(texts)
             slope = np.bincount(columns, error[row_of], len(names)) + 1e-4 * weights
             shape_slope, bias_slope = error @ forms, error.sum()
             squares += slope**2
@@ -90,6 +87,14 @@ class TextClassifier:
         return self.bias + float(np.dot(self.shape, form)) + sum(known[w] for w in words if w in known)
 
 
+def _read_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        read = [read_text(text) for text in text_bytes(batch["text"])]
+        yield pa.RecordBatch.from_arrays(
+            [batch["good"], pa.array([np.sort(np.array(words, np.uint64)).tobytes() for words, _ in read], pa.binary()),
+             pa.array([form for _, form in read], pa.list_(pa.float64()))], ["good", "words", "form"])
+
+
 def fit_classifier(documents: DataFrame, labels: DataFrame) -> tuple[TextClassifier, float]:
     """The classifier and the share of good documents among those it was fitted on.
 
@@ -98,10 +103,11 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> tuple[TextClassif
     chosen = (labels.where("quality is not null")
               .select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda row: (row.doc_id, row.text or ""))
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(
+        _read_labelled, "good boolean, words binary, form array<double>").collect()
+    rows.sort(key=lambda row: (row.words, row.form, row.good))
     good = np.array([float(row.good) for row in rows])
-    return TextClassifier([(row.text or "").encode() for row in rows], good), float(good.mean()) if len(good) else 0.5
+    return TextClassifier([(np.frombuffer(row.words, np.uint64), row.form) for row in rows], good), float(good.mean()) if len(good) else 0.5
 
 
 def site_name(column: str) -> Column:

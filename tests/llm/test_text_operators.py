@@ -370,6 +370,14 @@ def test_quality_on_held_out_documents(spark):
     assert quality.judge_quality(df.limit(0), labels).count() == 0
 
 
+def test_texts_read_beforehand_fit_the_same_classifier():
+    texts = [(prose(i, 60) + (" zorkel" if i % 4 == 0 else "")).encode() for i in range(100)]  # a made-up insult
+    good = np.array([float(i % 4 > 0) for i in range(100)])
+    read = quality.TextClassifier([(np.array(words, np.uint64), form) for words, form in map(quality.read_text, texts)], good)
+    whole = quality.TextClassifier(texts, good)
+    assert [read.score(text) for text in texts] == pytest.approx([whole.score(text) for text in texts])
+
+
 def test_rare_forms_of_bad_words_count():
     """Made-up insults: each text holds forms of one stem that no other text has."""
     texts = [prose(i, 60) + (f" zorkel{i} zorkel{i}x" if i % 4 == 0 else "") for i in range(400)]
