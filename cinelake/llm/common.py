@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import cinelake
@@ -29,6 +29,23 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with their ``place`` in the order of their group, from 0, and the group's ``size``.
+
+    Rows are put in order over all tasks and saved; places follow from how many rows of a group each task
+    holds, so a group of any size is spread over many tasks. ``group`` must not be null.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ordered = saved(ordered.withColumn("row", F.monotonically_increasing_id()), "ordered")
+    task = F.shiftright("row", 33).alias("task")
+    own = Window.partitionBy(group)
+    starts = ordered.groupBy(group, task).agg(F.min("row").alias("first"), F.count("*").alias("held")).select(
+        group, "task", F.sum("held").over(own).alias("size"),
+        (F.sum("held").over(own.orderBy("task")) - F.col("held") - F.col("first")).alias("shift"))
+    return (ordered.withColumn("task", task).join(starts, [group, "task"])
+            .withColumn("place", F.col("row") + F.col("shift")).drop("row", "task", "shift"))
+
+
 def others(documents: DataFrame) -> Column:
     """All columns but the text in one, so that their names can't clash with an operator's own."""
     names = [name for name in documents.columns if name != "text"]
