@@ -4,10 +4,13 @@
     python -m cinelake refresh /lake --user-reviews /in/reviews --movie-details /in/movies \\
         --movie-catalog /in/catalog --critic-reviews /in/critics
     python -m cinelake live /lake --feed /in/messages
+    python -m cinelake deliver /lake 17 /in/reviews-17
+    python -m cinelake erase /lake /in/requests.txt
 
 A named job's output folder must not exist yet. ``land`` and ``refresh`` replace the datasets of the
 lake folder; ``live`` keeps its report tables up to date until it is stopped, and goes on where it
-was when started again.
+was when started again. ``deliver`` takes in one numbered delivery of reviews, once; ``erase`` removes all
+reviews of the reviewers whose ids a text file lists, one a line.
 """
 
 from __future__ import annotations
@@ -16,11 +19,16 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cinelake import jobs
 from cinelake.plans import zones
+from cinelake.plans.deliveries import ReviewDeliveries
+from cinelake.plans.erasure import erase_from_deliveries, erase_reviewers
+from cinelake.schemas import USER_REVIEWS
 from cinelake.session import create_session
 from cinelake.sources.feed import read_message_files, read_topic
+from cinelake.sources.files import read_json_lines
 from cinelake.sources.report_tables import CatalogReportStore
 from cinelake.streaming.live import catch_up, start_live_reports
 
@@ -57,6 +65,19 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     zones.refresh_all_reports(spark, source_paths(args), args.lake, report_store(spark, args.lake)).show(truncate=False)
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    deliveries = ReviewDeliveries(spark, args.lake)
+    if not deliveries.take_in(args.number, read_json_lines(spark, args.reviews, USER_REVIEWS)):
+        print(f"delivery {args.number} was taken in before")
+    deliveries.movie_report().orderBy(F.desc("comment_count")).show(truncate=False)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    reviewers = spark.read.text(args.reviewers).select(F.col("value").alias("user_id"))
+    erase_from_deliveries(spark, reviewers, args.lake)
+    erase_reviewers(spark, reviewers, args.lake, report_store(spark, args.lake)).show(truncate=False)
+
+
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = read_message_files(spark, args.feed) if args.feed else read_topic(spark, *args.topic)
     catalog = spark.read.parquet(f"{args.lake}/transformation/catalog")
@@ -81,6 +102,15 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
         command.add_argument("lake", help="the lake's folder")
         for source, (kind, _) in zones.SOURCE_FORMATS.items():
             command.add_argument(f"--{source.replace('_', '-')}", required=run is refresh, help=f"{kind} files")
+    command = commands.add_parser("deliver", help="take in a numbered delivery of user reviews")
+    command.set_defaults(run=deliver)
+    command.add_argument("lake", help="the lake's folder")
+    command.add_argument("number", type=int, help="the delivery's number; one taken in before adds nothing")
+    command.add_argument("reviews", help="json files")
+    command = commands.add_parser("erase", help="remove reviewers from all zones and reports of a refreshed lake")
+    command.set_defaults(run=erase)
+    command.add_argument("lake", help="the lake's folder")
+    command.add_argument("reviewers", help="text file with one user id a line")
     command = commands.add_parser("live", help="keep the live reports up to date; needs a refreshed lake")
     command.set_defaults(run=live)
     command.add_argument("lake", help="the lake's folder")

@@ -18,8 +18,11 @@ from cinelake.operators import (
     classifiers,
     cleaning,
     critics,
+    matching,
     messages,
+    predictors,
     quality,
+    recommendations,
     review_insights,
     reviews,
 )
@@ -239,6 +242,28 @@ def review_vs_listed_gap_by_genre(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def co_reviewed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie the ten others that most of its reviewers also reviewed."""
+    return recommendations.co_reviewed_movies(_clean_reviews(spark, data_dir))
+
+
+# Films that both the listings and the critic catalog hold.
+
+
+def match_movie_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and catalog links that are the same film, in table movie_matches for other jobs to join through."""
+    store = report_store(spark, work_folder(spark, "matches"))
+    store.replace("movie_matches", matching.match_movie_sources(
+        read_table(spark, data_dir, "movie_details"), read_table(spark, data_dir, "movie_catalog")))
+    return store.read("movie_matches")
+
+
+def critics_versus_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film in both sources, the share of viewers who liked it beside the critics' Fresh share."""
+    return matching.critics_versus_audience(match_movie_sources(spark, data_dir), _clean_reviews(spark, data_dir),
+                                            read_table(spark, data_dir, "critic_reviews"))
+
+
 # Approximate aggregates and classifiers.
 
 
@@ -277,6 +302,18 @@ def review_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.review_type_classifier(read_table(spark, data_dir, "critic_reviews"), model_path)
 
 
+def rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how movies and reviewers are rated and rate, save that, and predict later reviews' stars."""
+    return predictors.rating_predictor(_clean_reviews(spark, data_dir), _clean_movies(spark, data_dir),
+                                       f"{work_folder(spark, 'models')}/ratings")
+
+
+def reception_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how critics received earlier movies, save the model, and predict new movies' Fresh shares."""
+    return predictors.reception_predictor(read_table(spark, data_dir, "movie_catalog"), read_table(spark, data_dir, "critic_reviews"),
+                                          f"{work_folder(spark, 'models')}/reception")
+
+
 # Critic-review history.
 
 
@@ -516,6 +553,11 @@ def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.trending_titles(stream_distinct_messages(spark, data_dir), read_table(spark, data_dir, "movie_catalog"))
 
 
+def stream_verdict_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie in the live feed, its Fresh share beside the history's, and how far beyond chance they differ."""
+    return critics.verdict_shift(stream_distinct_messages(spark, data_dir), read_table(spark, data_dir, "critic_reviews"))
+
+
 def run_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four live report tables brought up to date in one run; rows and counted reviews per table."""
     folder = work_folder(spark, "live")

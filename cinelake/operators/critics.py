@@ -146,3 +146,26 @@ def critic_scores_by_critic_scale(critic_reviews: DataFrame) -> DataFrame:
         "critic_name", "publisher_name", *forms, (F.col("scores") - sum(F.col(name) for name in forms)).alias("other_scores"),
         F.when(F.size(best) == 1, F.get(best, F.lit(0))["scale"]).alias("bare_scale"),
     )
+
+
+def verdict_shift(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Per movie link with live verdicts: its Fresh share there and in the history, and how many standard errors
+    lie between them.
+
+    ``z_score`` compares two shares with the spread that both sides' verdicts have together; it is null
+    without history and where all verdicts are alike. Verdicts are summed per link before the join.
+    """
+    def verdicts(reviews: DataFrame, side: str) -> DataFrame:
+        return reviews.where(F.col("review_type").isin("Fresh", "Rotten") & (F.col("rotten_tomatoes_link") != "")).groupBy(
+            "rotten_tomatoes_link").agg(F.count(F.lit(1)).alias(f"{side}_verdicts"),
+                                        F.count_if(F.col("review_type") == "Fresh").alias(f"{side}_fresh"))
+
+    now, then = F.col("live_verdicts"), F.col("history_verdicts")
+    both = (F.col("live_fresh") + F.col("history_fresh")) / (now + then)
+    error = F.sqrt(both * (1 - both) * (1 / now + F.try_divide(F.lit(1), then)))
+    counted = verdicts(live, "live").join(verdicts(history, "history"), "rotten_tomatoes_link", "left").fillna(
+        0, ["history_verdicts", "history_fresh"]).withColumns({
+            "live_fresh_share": F.col("live_fresh") / now, "history_fresh_share": F.try_divide("history_fresh", "history_verdicts")})
+    return counted.select(
+        "rotten_tomatoes_link", "live_verdicts", "live_fresh_share", "history_verdicts", "history_fresh_share",
+        F.try_divide(F.col("live_fresh_share") - F.col("history_fresh_share"), error).alias("z_score"))

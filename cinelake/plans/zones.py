@@ -88,14 +88,15 @@ def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], cl
                               quarantine_root: str) -> dict[str, Written]:
     """Clean raw reviews, movies and catalog into ``clean_root`` as Parquet.
 
-    Reviews that cleaning drops are written to ``quarantine_root`` beside the zone. Returns
-    the written datasets read back, with the rows each write stored.
+    Reviews that cleaning drops are written to ``quarantine_root`` beside the zone. A lake without critics
+    has no catalog. Returns the written datasets read back, with the rows each write stored.
     """
     outputs = {
         "reviews": cleaning.clean_user_reviews(raw["user_reviews"]),
         "movies": cleaning.clean_movie_details(raw["movie_details"]),
-        "catalog": cleaning.promote_movie_catalog(raw["movie_catalog"]),
     }
+    if "movie_catalog" in raw:
+        outputs["catalog"] = cleaning.promote_movie_catalog(raw["movie_catalog"])
     targets = {name: f"{clean_root}/{name}" for name in outputs}
     writes = {name: (lambda df=df, path=targets[name]: write_counting(df, _parquet_write(path)))
               for name, df in outputs.items()}

@@ -43,3 +43,12 @@ def test_a_lake_is_refreshed_and_kept_live(spark, odd, scratch):
     assert store.read("average_ratings").count() > 0
     top = tables["critic_reviews"].where("top_critic = 'True'").count()
     assert store.read("top_critic_by_publisher").agg({"top_critic_reviews": "sum"}).first()[0] == top
+    # One of the reviewers asks to be forgotten, also in a delivery that came later.
+    cli.main(["deliver", lake, "1", f"{scratch}/in/user_reviews"])
+    cli.main(["deliver", lake, "1", f"{scratch}/in/user_reviews"])
+    user = tables["user_reviews"].groupBy("user_id").count().where("user_id is not null").orderBy("count", ascending=False).first()
+    spark.createDataFrame([(user.user_id,)], "value string").write.text(f"{scratch}/requests")
+    cli.main(["erase", lake, f"{scratch}/requests"])
+    for folder in ("raw/user_reviews", "transformation/reviews", "transformation/review_deliveries"):
+        rows = (spark.read.json if folder.startswith("raw") else spark.read.parquet)(f"{lake}/{folder}")
+        assert rows.count() > 0 and rows.where(rows.user_id == user.user_id).isEmpty()
