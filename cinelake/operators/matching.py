@@ -3,7 +3,7 @@ and what critics and viewers make of such a film."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import release_year, runtime_minutes_any_form
@@ -77,12 +77,12 @@ def match_movie_sources(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     similarity = F.round(F.try_divide(shared, either), SIMILARITY_DECIMALS)
     pairs = near.groupBy("movie_id", "rotten_tomatoes_link").agg(F.max(similarity).alias("similarity")).where("similarity > 0")
 
-    def best(own: str, other: str) -> DataFrame:
-        first = F.min(F.struct(-F.col("similarity"), other))
-        return pairs.groupBy(own).agg(first.alias("first")).select(own, F.col(f"first.{other}").alias(other))
+    def place(own: str, other: str) -> Column:
+        """Where a pair stands among all pairs of ``own``, which only has pairs within its year."""
+        return F.row_number().over(Window.partitionBy(own).orderBy(F.desc("similarity"), other))
 
-    return (pairs.join(best("movie_id", "rotten_tomatoes_link"), ["movie_id", "rotten_tomatoes_link"])
-            .join(best("rotten_tomatoes_link", "movie_id"), ["movie_id", "rotten_tomatoes_link"]))
+    placed = pairs.withColumns({"_of_movie": place("movie_id", "rotten_tomatoes_link"), "_of_link": place("rotten_tomatoes_link", "movie_id")})
+    return placed.where("_of_movie = 1 and _of_link = 1").select("movie_id", "rotten_tomatoes_link", "similarity")
 
 
 def critics_versus_audience(matches: DataFrame, clean_reviews: DataFrame, critic_reviews: DataFrame) -> DataFrame:
