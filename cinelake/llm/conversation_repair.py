@@ -157,8 +157,9 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     and text), truncated (no full stop, exclamation or question mark at the end) or null. The repaired
     conversation is all but the deleted turns, in order of ``step``.
 
-    Turns stand in ascending ``turn``, nulls first, then by role and text. Null role or text is empty text. A
-    null conv_id is a conversation of its own. Other columns are ignored; an empty table gives no rows.
+    Turns stand in ascending ``turn``, nulls first, then by role and the first 100 characters of their text
+    (after that by its digest). Null role or text is empty text. A null conv_id is a conversation of its own.
+    Other columns are ignored; an empty table gives no rows.
     """
     trimmed = F.rtrim("text", F.lit(WHITE_SPACE))
     turns = conversations.select(
