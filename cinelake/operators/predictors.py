@@ -106,7 +106,8 @@ def reception_predictor(catalog: DataFrame, critic_reviews: DataFrame, model_pat
     """Learn how critics received earlier movies, save the model at ``model_path`` and predict new movies' Fresh shares.
 
     Each verdict is an example, but verdicts on one movie share its traits, so they enter as two weighted rows.
-    The penalty on weights keeps traits seen on few movies from deciding.
+    The penalty on weights keeps traits seen on few movies from deciding. One Fresh and one Rotten verdict on a
+    movie without traits are added, so that a catalog without any verdicts yet gets a prediction too.
     """
     fresh = F.count_if(F.col("review_type") == "Fresh")
     verdicts = critic_reviews.where(F.col("review_type").isin("Fresh", "Rotten")).groupBy("rotten_tomatoes_link").agg(
@@ -116,6 +117,7 @@ def reception_predictor(catalog: DataFrame, critic_reviews: DataFrame, model_pat
     outcome = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("fresh").alias("weight")),
                                 F.struct(F.lit(0.0).alias("label"), (F.col("verdicts") - F.col("fresh")).alias("weight"))))
     learned = movies.where(~new).select("traits", outcome.alias("outcome")).select("traits", "outcome.*").where("weight > 0")
+    learned = learned.unionAll(catalog.sparkSession.createDataFrame([([], 1.0, 1), ([], 0.0, 1)], learned.schema))
     Pipeline(stages=[
         HashingTF(inputCol="traits", outputCol="_features", binary=True, numFeatures=TRAIT_FEATURES),
         LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", regParam=0.1, standardization=False,

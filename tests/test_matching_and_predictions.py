@@ -128,3 +128,5 @@ def test_reception_follows_traits(spark, sf001, scratch):
     assert predicted.count() == new.count()
     shares = dict(predicted.join(kinds, "rotten_tomatoes_link").groupBy("drama").agg(F.avg("predicted_fresh_share")).collect())
     assert 0 <= shares[True] < 0.5 < shares[False] <= 1
+    unseen = predictors.reception_predictor(catalog, verdicts.limit(0), scratch)
+    assert unseen.count() == new.count() and unseen.where("predicted_fresh_share between 0.49 and 0.51").count() == new.count()
