@@ -9,6 +9,7 @@ from cinelake.functions.parsing import (
     critic_score_fraction,
     decimal_number,
     duration_group,
+    iso_date,
     release_year,
     review_month,
     runtime_minutes,
@@ -22,6 +23,7 @@ __all__ = [
     "critic_score_fraction",
     "decimal_number",
     "duration_group",
+    "iso_date",
     "null_count",
     "release_year",
     "review_month",

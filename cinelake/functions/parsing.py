@@ -113,6 +113,11 @@ def critic_month(text: Column) -> Column:
     return F.when(valid, F.substring(text, 1, 7))
 
 
+def iso_date(text: Column) -> Column:
+    """The day a 'yyyy-MM-dd' text names; NULL for other text and for days that don't exist."""
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
+
+
 # Letter grades from lowest to highest; a grade's score is its position over the top position.
 LETTER_GRADES = ["F", "D-", "D", "D+", "C-", "C", "C+", "B-", "B", "B+", "A-", "A", "A+"]
 

@@ -24,6 +24,7 @@ from cinelake.operators import (
     quality,
     recommendations,
     review_insights,
+    reviewers,
     reviews,
 )
 from cinelake.plans import zones
@@ -247,6 +248,16 @@ def co_reviewed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.co_reviewed_movies(_clean_reviews(spark, data_dir))
 
 
+def reviewer_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer, the stars they give above or below the others who rated the same movies."""
+    return reviewers.reviewer_leniency(_clean_reviews(spark, data_dir))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of reviewers' first review, how many write again in later years."""
+    return reviewers.reviewer_retention(_clean_reviews(spark, data_dir))
+
+
 # Films that both the listings and the critic catalog hold.
 
 
@@ -366,6 +377,11 @@ def critic_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return critics.critic_reviews_by_month(read_table(spark, data_dir, "critic_reviews"))
 
 
+def review_timing_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, how long after a movie's release its reviews appear."""
+    return critics.review_timing_by_publisher(read_table(spark, data_dir, "critic_reviews"), read_table(spark, data_dir, "movie_catalog"))
+
+
 def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per critic, how often the verdict on a movie matches the other critics' majority."""
     return critics.critic_agreement(read_table(spark, data_dir, "critic_reviews"))

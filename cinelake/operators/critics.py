@@ -3,10 +3,10 @@ or decoded feed messages, since both carry the same eight fields."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions import critic_month, critic_score_fraction, decimal_number
+from cinelake.functions import critic_month, critic_score_fraction, decimal_number, iso_date
 
 # The exact text that marks a top critic; 'true' and other spellings do not count.
 TOP_CRITIC = "True"
@@ -121,6 +121,35 @@ def critic_agreement(critic_reviews: DataFrame) -> DataFrame:
     )
 
 
+#: Days from the release on that count as a movie's first month.
+FIRST_MONTH_DAYS = 30
+
+
+def review_timing_by_publisher(critic_reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per publisher, how long after a movie's release its reviews appear: the share before the release, the share in
+    the first month, and the median of days, negative before the release.
+
+    Reviews count if they have a valid date and their movie a known release; of several, the first counts. The
+    median is the smallest number of days that at least half of the reviews don't exceed. Reviews are counted
+    per movie and day before the join, and per number of days before they are put in order.
+    """
+    releases = catalog.groupBy("rotten_tomatoes_link").agg(F.min(iso_date(F.col("original_release_date"))).alias("released"))
+    dated = critic_reviews.groupBy("publisher_name", "rotten_tomatoes_link", iso_date(F.col("review_date")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    timed = dated.join(releases, "rotten_tomatoes_link").withColumn("days", F.date_diff("day", "released")).where("days is not null")
+    by_days = timed.groupBy("publisher_name", "days").agg(F.sum("n").alias("n"))
+    publisher = Window.partitionBy("publisher_name")
+    ranked = by_days.withColumns({"total": F.sum("n").over(publisher), "up_to": F.sum("n").over(publisher.orderBy("days"))})
+
+    def share(when: Column) -> Column:
+        return F.sum(F.when(when, F.col("n")).otherwise(0)) / F.sum("n")
+
+    return ranked.groupBy("publisher_name").agg(
+        F.sum("n").alias("dated_reviews"), share(F.col("days") < 0).alias("before_release_share"),
+        share(F.col("days").between(0, FIRST_MONTH_DAYS - 1)).alias("first_month_share"),
+        F.min(F.when(F.col("up_to") * 2 >= F.col("total"), F.col("days"))).alias("median_days"))
+
+
 #: Denominators of fraction scores.
 SCORE_SCALES = [4, 5, 10, 100]
 
