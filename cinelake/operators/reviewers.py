@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import review_month
@@ -46,6 +46,5 @@ def reviewer_retention(clean_reviews: DataFrame) -> DataFrame:
     active = years.select(F.array_min("years").alias("first_year"), F.explode("years").alias("year"))
     counts = active.groupBy("first_year", (F.col("year") - F.col("first_year")).alias("years_later")).agg(
         F.count(F.lit(1)).alias("reviewers"))
-    started = counts.where("years_later = 0").select("first_year", F.col("reviewers").alias("started"))
-    return counts.join(started, "first_year").select(
-        "first_year", "years_later", "reviewers", (F.col("reviewers") / F.col("started")).alias("retained_share"))
+    started = F.max(F.when(F.col("years_later") == 0, F.col("reviewers"))).over(Window.partitionBy("first_year"))
+    return counts.select("first_year", "years_later", "reviewers", (F.col("reviewers") / started).alias("retained_share"))
