@@ -1,17 +1,20 @@
 """Extract the main text of web pages.
 
-A page's markup tells much: what stands in its article is kept, what stands in menus, footers,
-adverts and the like is not. For pages without an article, the host tells the rest: the word
-streams of a host's pages are joined and sorted as a suffix array, which shows on how many pages each
-run of words stands. Large hosts are sorted in groups of pages, whose counts are added up by the runs'
-digests. Runs on a clear share of the host's distinct pages are boilerplate, and what is left stays.
+The host tells what is boilerplate: the word streams of all its pages are joined and sorted as a suffix
+array, which shows on how many pages each run of words stands. Large hosts are sorted in groups of pages,
+whose counts are added up by the runs' digests. The page's markup tells the rest: menus, footers, adverts
+and the like are left out, and of a page with an article only the article stays. Without an article, runs on a
+clear share of the host's distinct pages are boilerplate. Articles may share quotations and passages, so they lose
+only whole blocks that nearly all pages of the host repeat, such as an unmarked call to subscribe.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ from cinelake.llm.url_filter import url_host
 BOILERPLATE_RUN = 6
 #: Share of a host's distinct pages, two at least, that a run of boilerplate stands on; phrases and quotations stand on fewer.
 BOILERPLATE_SHARE = 0.2
+#: The same for whole blocks of an article, and the least number of pages that tells a host's habit from chance.
+ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 10
 #: A host with more pages is sorted in groups of about this many.
 HOST_PAGES = 2000
 
@@ -168,43 +173,57 @@ def word_codes(blocks: list[str], codes: dict[str, int]) -> list[int]:
 
 def run_digests(codes: np.ndarray) -> np.ndarray:
     """Digest of the run that starts at each place, as far as a whole run fits."""
-    count = max(len(codes) - BOILERPLATE_RUN + 1, 0)
-    digests = np.zeros(count, np.uint64)
+    size = max(len(codes) - BOILERPLATE_RUN + 1, 0)
+    digests = np.zeros(size, np.uint64)
     for i in range(BOILERPLATE_RUN):
-        digests = digests * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + count]
+        digests = digests * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + size]
     digests ^= digests >> np.uint64(32)
     return (digests * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def count_runs(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of all runs, and on how many of the pages each stands."""
-    known: dict[str, int] = {}
-    coded = [np.array(word_codes(blocks, known), np.uint64) for blocks in pages]
+def count_runs(pages: list[list[str]], least: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of all runs that stand on ``least`` of the pages, and on how many each does."""
+    numbers: defaultdict[str, int] = defaultdict(count(1).__next__)
+    coded = [[numbers[word] for word in " \n ".join([*blocks, ""]).split(" ")[:-1]] for blocks in pages]
     sizes = np.array([len(codes) + 1 for codes in coded])
     ends = np.cumsum(sizes) - 1
-    codes = np.concatenate([part for own in coded for part in (own, np.zeros(1, np.uint64))])
-    text = (np.unique(codes, return_inverse=True)[1] + 1).astype(np.uint32)
-    text[ends] = text.max() + 1 + np.arange(len(ends))  # page ends differ from each other, so no shared run crosses one
+    words = np.fromiter(chain.from_iterable((*codes, 0) for codes in coded), np.uint32, sizes.sum())
+    text = words.copy()
+    text[ends] = len(numbers) + 1 + np.arange(len(ends))  # page ends differ from each other, so no shared run crosses one
     order = suffix_array(text)
     run = np.cumsum(common_prefixes(text, order) < BOILERPLATE_RUN) - 1
     page = np.repeat(np.arange(len(pages)), sizes)
     whole = ends[page[order]] - order >= BOILERPLATE_RUN
+    whole &= np.bincount(run)[run] >= least  # a run stands on no more pages than places
     at, run = order[whole], run[whole]
-    stands = np.unique(run * len(pages) + page[at]) // len(pages)
+    if not len(run):
+        return np.empty(0, np.int64), run
+    stands = np.bincount(np.unique(run * len(pages) + page[at]) // len(pages))
     runs, first = np.unique(run, return_index=True)
-    return run_digests(codes)[at[first]], np.bincount(stands)[runs] if len(runs) else runs
+    often = stands[runs] >= least
+    hashes = np.array([0, *map(xxhash.xxh64_intdigest, numbers)], np.uint64)
+    return run_digests(hashes[words])[at[first[often]]], stands[runs[often]]
 
 
-def without_runs(blocks: list[str], boilerplate: np.ndarray, known: dict[str, int]) -> list[str]:
-    """A page's blocks without the words of the runs in ``boilerplate``, sorted digests."""
+def without_runs(blocks: list[str], boilerplate: np.ndarray, known: dict[str, int], article: bool = False) -> list[str]:
+    """A page's blocks without the words of the runs in ``boilerplate``, sorted digests. An ``article`` loses
+    only whole blocks; if they hold most of its words, it is a copy of other articles and stays as it is."""
+    if not len(boilerplate):
+        return blocks
     codes = np.array(word_codes(blocks, known), np.uint64)
     digests = run_digests(codes)
-    if not len(boilerplate) or not len(digests):
+    if not len(digests):
         return blocks
     found = boilerplate[np.minimum(np.searchsorted(boilerplate, digests), len(boilerplate) - 1)] == digests
     covered = np.zeros(len(codes), bool)
     for i in range(BOILERPLATE_RUN):
         covered[i:i + len(found)] |= found
+    if article:
+        sizes = np.array([block.count(" ") + 2 for block in blocks])  # words and the block's end
+        starts = np.cumsum(sizes) - sizes
+        covered[starts + sizes - 1] = True
+        whole = np.logical_and.reduceat(covered, starts)
+        return blocks if 2 * sizes[whole].sum() > sizes.sum() else [block for block, gone in zip(blocks, whole) if not gone]
     gone, left = iter(covered.tolist()), []
     for block in blocks:
         words = [word for word in block.split(" ") if not next(gone)]
@@ -214,97 +233,102 @@ def without_runs(blocks: list[str], boilerplate: np.ndarray, known: dict[str, in
     return left
 
 
-def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _page_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each page adds to its host's comparison; of equal pages in one task, only the first."""
+    seen = set()
     for batch in batches:
-        read = [read_page(html or "") for html in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch["page_id"], batch["url"], batch["host"],
-             pa.array([None if article is None else "\n".join(article) for article, _ in read], pa.string()),
-             pa.array([other for _, other in read], pa.list_(pa.string()))],
-            ["page_id", "url", "host", "article", "other"])
+        rows = []
+        for host, groups, html in zip(*(batch[c].to_pylist() for c in ("host", "groups", "html"))):
+            article, other = read_page(html or "")
+            text = "\n".join([*other, *(article or [])])
+            page = xxhash.xxh64_intdigest(f"{article is None} {len(other)} {text}") >> 1
+            if (host, page) not in seen:
+                seen.add((host, page))
+                rows.append((host, groups, page % groups, page, article is None, text))
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+            zip(*rows) if rows else [[]] * 6, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.string()))],
+            ["host", "groups", "group", "page", "bare", "text"])
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive by host and group; a group's pages are sorted once all have come."""
+    """Rows arrive by host, group and page; a group's pages are sorted once all have come.
+
+    Gives the pages of each run that may be boilerplate and, without a run, those of the group. Pages are dealt
+    to groups by chance, so a run on a host's share of pages stands on half that share of any large group."""
 
-    def counted(host: str, pages: list[list[str]]) -> pa.RecordBatch:
-        digests, counts = count_runs(pages)
-        return pa.RecordBatch.from_arrays([pa.array([host] * len(digests), pa.string()), pa.array(digests, pa.int64()),
-                                           pa.array(counts, pa.int64())], ["host", "run", "pages"])
+    def counted(host: str, groups: int, pages: list[list[str]], bare: bool) -> pa.RecordBatch:
+        share = BOILERPLATE_SHARE * len(pages)
+        runs, counts = count_runs(pages, max(share, 2) if groups == 1 else share / 2 if len(pages) >= HOST_PAGES / 4 else 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([host] * (len(runs) + 1), pa.string()), pa.array([None, *runs.tolist()], pa.int64()),
+             pa.array([len(pages), *counts.tolist()], pa.int64()), pa.array([bare] * (len(runs) + 1))],
+            ["host", "run", "pages", "bare"])
 
-    site, pages = None, []
+    site, last, pages, any_bare = None, None, [], False
     for batch in batches:
-        for host, group, other in zip(*(batch[c].to_pylist() for c in ("host", "group", "other"))):
-            if pages and (host, group) != site:
-                yield counted(site[0], pages)
-                pages = []
-            site = host, group
-            pages.append(other)
+        for host, groups, group, page, bare, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if site != (host, groups, group):
+                if pages:
+                    yield counted(*site[:2], pages, any_bare)
+                site, last, pages, any_bare = (host, groups, group), None, [], False
+            if page != last:
+                last, any_bare = page, any_bare or bare
+                pages.append(text.split("\n") if text else [])
     if pages:
-        yield counted(site[0], pages)
+        yield counted(*site[:2], pages, any_bare)
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages arrive by host and group, after the digests of their host's boilerplate."""
-    site, boilerplate = None, np.empty(0, np.int64)
+    """Each page comes with the digests of its host's boilerplate."""
     for batch in batches:
         known: dict[str, int] = {}
-        rows, found = [], []
-        for at, (host, group, runs, other) in enumerate(zip(*(batch[c].to_pylist() for c in ("host", "group", "runs", "other")))):
-            if (host, group) != site:
-                site, boilerplate = (host, group), np.empty(0, np.int64)
-            if runs is not None:
-                boilerplate = np.sort(np.array(runs, np.int64))
-                continue
-            rows.append(at)
-            found.append("\n".join(without_runs(other, boilerplate, known)))
-        pages = batch.select(["page_id", "url"]).take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*pages.columns, pa.array(found, pa.string())], ["page_id", "url", "text"])
+        found = []
+        for html, runs, article_runs in zip(batch["html"].to_pylist(), batch["runs"], batch["article_runs"]):
+            article, other = read_page(html or "")
+            runs = runs if article is None else article_runs
+            boilerplate = np.sort(runs.values.to_numpy()) if runs.is_valid else np.empty(0, np.int64)
+            found.append("\n".join(without_runs(other if article is None else article, boilerplate, known, article is not None)))
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], ["page_id", "url", "text"])
+
+
+def host_boilerplate(pages: DataFrame) -> DataFrame:
+    """Per host of ``pages`` (host, html) that has boilerplate, the digests of its runs: ``runs`` for pages
+    without an article and ``article_runs`` for those with one."""
+    # One row per HOST_PAGES pages at most, so broadcasting them is bounded.
+    large = pages.groupBy("host").agg(F.count("*").alias("held")).where(F.col("held") > HOST_PAGES).select(
+        "host", F.ceil(F.col("held") / HOST_PAGES).alias("groups"))
+    streams = pages.join(F.broadcast(large), "host", "left").select(
+        "host", F.coalesce("groups", F.lit(1)).cast("long").alias("groups"), "html").mapInArrow(
+        _page_streams, "host string, groups long, group long, page long, bare boolean, text string")
+    counts = saved(streams.repartition("host", "group").sortWithinPartitions("host", "group", "page").mapInArrow(
+        _count_runs, "host string, run long, pages long, bare boolean"), "page-runs")
+    sizes = counts.where("run is null").groupBy("host").agg(F.sum("pages").alias("size"), F.max("bare").alias("bare"))
+    runs = counts.where("run is not null").groupBy("host", "run").agg(F.sum("pages").alias("pages")).where("pages > 1")
+    in_articles = (F.col("pages") >= ARTICLE_SHARE * F.col("size")) & (F.col("pages") >= ARTICLE_PAGES)
+    return (runs.join(sizes, "host").where((F.col("bare") & (F.col("pages") >= BOILERPLATE_SHARE * F.col("size"))) | in_articles)
+            .groupBy("host").agg(F.collect_list(F.when(F.col("pages") >= BOILERPLATE_SHARE * F.col("size"), F.col("run"))).alias("runs"),
+                                 F.collect_list(F.when(in_articles, F.col("run"))).alias("article_runs")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by a line end. A page with an article (``article`` or ``main``) gives the
-    article's blocks outside menus, headers, footers, forms, adverts, notices and comments; these
-    aren't compared with other pages, since copies of an article are no boilerplate. Any other page
-    gives its blocks outside such elements, less the runs of ``BOILERPLATE_RUN`` words that stand on
-    ``BOILERPLATE_SHARE`` of its host's pages and on two at least; equal pages count once. Null html is empty; without text, ``text`` is empty. Pages without
-    a host are compared with each other. Other columns are ignored.
+    joined in page order by a line end. All pages of a host are compared, equal ones counting once. A page with an
+    article (``article`` or ``main``) gives the article's blocks outside menus, headers, footers, forms, adverts,
+    notices and comments, less whole blocks made of runs of ``BOILERPLATE_RUN`` words that stand on ``ARTICLE_SHARE``
+    of the host's pages and on ``ARTICLE_PAGES`` at least. Any other page gives its blocks outside such elements, less
+    the runs that stand on ``BOILERPLATE_SHARE`` of the pages and on two at least. Null html is empty; without text,
+    ``text`` is empty. Pages without a host are compared with each other. Other columns are ignored.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
-    read = saved(pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).mapInArrow(
-        _read_pages, f"page_id {id_type}, url string, host string, article string, other array<string>"), "read-pages")
-    bare = read.where("article is null")
-    texts = read.where("article is not null").select("page_id", "url", F.col("article").alias("text"))
-    if not bare.isEmpty():
-        texts = texts.unionAll(_texts_by_host(read, bare, id_type))
+    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    boilerplate = saved(host_boilerplate(hosted.select("host", "html")), "host-boilerplate")
+    texts = hosted.join(boilerplate, "host", "left").select("page_id", "url", "html", "runs", "article_runs").mapInArrow(
+        _main_text, f"page_id {id_type}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _texts_by_host(read: DataFrame, bare: DataFrame, id_type: str) -> DataFrame:
-    """Text of the pages ``bare``, which have no article, less their hosts' boilerplate."""
-    hosts = saved(bare.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("groups")), "bare-hosts")
-    compared = saved(read.join(hosts, "host", "left_semi").select("host", "other", F.xxhash64("article", "other").alias("page"))
-                     .dropDuplicates(["host", "page"]), "compared-pages")
-    sizes = saved(compared.groupBy("host").agg(F.count("*").alias("size")), "host-sizes")
-    grouped = compared.join(sizes, "host").select(
-        "host", F.pmod("page", F.ceil(F.col("size") / HOST_PAGES)).alias("group"), "other")
-    counts = grouped.repartition("host", "group").sortWithinPartitions("host", "group").mapInArrow(
-        _count_runs, "host string, run long, pages long")
-    runs = (counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where("pages > 1")
-            .join(sizes, "host").where(F.col("pages") >= BOILERPLATE_SHARE * F.col("size"))
-            .groupBy("host").agg(F.collect_list("run").alias("runs")))
-    # Each group of pages gets its host's boilerplate.
-    sent = runs.join(hosts, "host").select("host", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "runs")
-    rows = bare.join(hosts, "host").select(
-        "host", F.pmod(F.xxhash64("page_id", "url"), "groups").alias("group"), "page_id", "url", "other")
-    return (rows.unionByName(sent, allowMissingColumns=True).repartition("host", "group")
-            .sortWithinPartitions("host", "group", F.col("runs").isNull())
-            .mapInArrow(_main_text, f"page_id {id_type}, url string, text string"))
-
-
 def extract_page_table(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page of the tables folder."""
     return extract_main_text(read_table(spark, folder, "pages"))

@@ -300,6 +300,20 @@ def test_quotations_and_copies_are_no_boilerplate(spark):
         200 + i: "One page that is served under two addresses" for i in range(2)}
 
 
+def test_articles_are_compared_with_their_host(spark):
+    call, passage = "Get our stories by mail every single week", "to be or not to be that is the question"
+    own = [[prose(i, 20), *([passage] if i < 9 else []), prose(50 + i, 20)] for i in range(12)]
+    rows = [(i, f"http://a.example/{i}", "<article>" + "".join(f"<p>{text}</p>" for text in (*texts, call)) + "</article>")
+            for i, texts in enumerate(own)]
+    # Copies of one article that differ in a line aren't boilerplate, and neither is what a small host repeats.
+    copies = [[prose(100 + j, 20) for j in range(5)] + [f"Copy {i}"] for i in range(12)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<article><p>{'<p>'.join(texts)}</article>") for i, texts in enumerate(copies)]
+    rows += [(200 + i, f"http://c.example/{i}", f"<article><p>{prose(i, 20)}<p>{call}</article>") for i in range(3)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in got} == {i: "\n".join(texts) for i, texts in enumerate(own)} | {
+        100 + i: "\n".join(texts) for i, texts in enumerate(copies)} | {200 + i: f"{prose(i, 20)}\n{call}" for i in range(3)}
+
+
 def test_only_cut_off_tags_are_dropped():
     ends = {"under <5 euros a day": "under <5 euros a day", "a < b": "a < b", "cut <b": "cut", "cut </": "cut", "cut <!-- x": "cut"}
     assert {html: "\n".join(page_text.read_page(f"<p>{html}")[1]) for html in ends} == ends
