@@ -6,7 +6,9 @@ whole-folder overwrites: a rerun leaves one copy, never two. A target folder the
 belongs to its dataset alone; pass a zone path, never a folder holding anything else.
 
 Both kinds of source are read by many tasks, however large a file is. JSON lines split at any
-line. CSV records may span lines, so lines are read first and then joined to records.
+line. CSV records may span lines, so lines are read first and then joined to records. JSON lines
+are written compressed, since they are several times larger than their content; compressed
+files don't split, so each holds a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Fast compression: it takes most of the size off, and the next level takes twice as long.
+JSON_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
@@ -75,7 +80,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

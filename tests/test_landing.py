@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from cinelake.schemas import CRITIC_REVIEWS, MOVIE_DETAILS, USER_REVIEWS
 from cinelake.sources import files
 from tests.conftest import assert_same_rows
@@ -83,3 +85,11 @@ def test_csv_from_other_writers(spark, scratch):
         out.write('"rotten\nlink",critic_name\r\nm/a,"Ann, ""A"""\r\n\r\nm/b,"B\r\nC"\r\nm/c,')
     got = files.read_csv(spark, f"{scratch}/a.csv", CRITIC_REVIEWS).select("rotten_tomatoes_link", "critic_name")
     assert_same_rows(got.collect(), [("m/a", 'Ann, "A"'), ("m/b", "B\r\nC"), ("m/c", None)])
+
+
+def test_json_lines_are_stored_compressed(spark, scratch):
+    rows = spark.range(2000).selectExpr("cast(id as string) movie_id", "repeat('a fine film ', 20) review_text")
+    files.write_json_lines(rows, f"{scratch}/reviews")
+    stored = sum(path.stat().st_size for path in Path(f"{scratch}/reviews").iterdir())
+    assert stored < 2000 * 240 / 5
+    assert_same_rows(files.read_json_lines(spark, f"{scratch}/reviews", rows.schema).collect(), rows.collect())
