@@ -12,6 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import cleaning, reviews
@@ -106,33 +107,45 @@ def build_transformation_zone(spark: SparkSession, raw: dict[str, DataFrame], cl
     return {name: Written(spark.read.parquet(path), counts[name]) for name, path in targets.items()}
 
 
-def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame) -> dict[str, DataFrame]:
+def batch_reports(clean_reviews: DataFrame, clean_movies: DataFrame,
+                  ratings: DataFrame | None = None) -> dict[str, DataFrame]:
     """The nine dashboard reports, keyed by their report table.
 
-    SQL tables keep no row order, so the reports are not sorted before they are stored.
+    ``ratings`` are the counted ratings of the reviews, if they are at hand. SQL tables keep no row order,
+    so the reports are not sorted before they are stored.
     """
+    ratings = clean_reviews if ratings is None else ratings
     return {
-        "spoiler_percentage": reviews.spoiler_share(clean_reviews),
-        "average_rating_spoilers": reviews.rating_by_spoiler(clean_reviews),
+        "spoiler_percentage": reviews.spoiler_share(ratings),
+        "average_rating_spoilers": reviews.rating_by_spoiler(ratings),
         "user_activity": reviews.user_activity(clean_reviews, ordered=False),
-        "best_and_worst": reviews.running_rating_bounds(clean_reviews, ordered=False),
+        "best_and_worst": reviews.running_rating_bounds(ratings, ordered=False),
         "ratings_by_year": reviews.rating_by_year(clean_movies, ordered=False),
-        "comments_by_movie": reviews.movie_review_stats(clean_reviews, ordered=False),
+        "comments_by_movie": reviews.movie_review_stats(ratings, ordered=False),
         "duration_ratings": reviews.rating_by_runtime(clean_movies, ordered=False),
         "average_ratings": reviews.rating_by_genre(clean_movies),
-        "client_profesional_ratings": reviews.review_vs_listed_rating(clean_reviews, clean_movies),
+        "client_profesional_ratings": reviews.review_vs_listed_rating(ratings, clean_movies),
     }
 
 
 def curated_batch_reports(spark: SparkSession, clean_root: str, store: CatalogReportStore) -> dict[str, Written]:
-    """Read the clean zone, replace the nine report tables, and return them as stored."""
+    """Read the clean zone, replace the nine report tables, and return them as stored.
+
+    Five reports need only how often each movie got each rating. That is counted once and kept on disk
+    while they are written, dealt by movie so that reports per movie don't shuffle it again.
+    """
     clean_reviews = spark.read.parquet(f"{clean_root}/reviews")
     clean_movies = spark.read.parquet(f"{clean_root}/movies")
-    reports = batch_reports(clean_reviews, clean_movies)
-    counts = run_together(
-        {table: (lambda t=table, r=report: write_counting(r, lambda df: store.replace(t, df)))
-         for table, report in reports.items()}
-    )
+    ratings = reviews.count_ratings(clean_reviews).repartition("movie_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        ratings.count()
+        reports = batch_reports(clean_reviews, clean_movies, ratings)
+        counts = run_together(
+            {table: (lambda t=table, r=report: write_counting(r, lambda df: store.replace(t, df)))
+             for table, report in reports.items()}
+        )
+    finally:
+        ratings.unpersist()
     return {table: Written(store.read(table), counts[table]) for table in REPORT_TABLES}
 
 

@@ -73,6 +73,19 @@ def test_movie_review_stats_counts_unrated_reviews(spark):
     assert_same_rows(reviews.movie_review_stats(clean).collect(), [("tt1", 7.0, 4)])
 
 
+def test_reports_are_the_same_on_counted_ratings(spark):
+    rows = [("m1", "7", 1), ("m1", "7", 1), ("m1", "7", 0), ("m1", "10", 0), ("m1", None, 1), ("m2", "n/a", 0), ("m2", "n/a", 0),
+            ("m3", "8.5", 0), ("m3", " 8.5 ", 0), ("", "3", 1), (None, "2", 1), (None, "2", 1), (None, None, 0)]
+    listed = spark.createDataFrame([("m1", 7.5), ("m1", 7.5), ("m2", None), (None, 1.0)], "movie_id string, rating double")
+    table = spark.createDataFrame(rows, "movie_id string, rating string, is_spoiler int")
+    for plain in (table, table.where("false"), table.where("rating is null")):
+        counted = reviews.count_ratings(plain)
+        for report in (reviews.spoiler_share, reviews.rating_by_spoiler, reviews.running_rating_bounds, reviews.movie_review_stats,
+                       lambda ratings: reviews.review_vs_listed_rating(ratings, listed)):
+            assert report(counted).dtypes == report(plain).dtypes
+            assert_same_rows(report(counted).collect(), report(plain).collect())
+
+
 def test_release_years(spark):
     dates = ["2003-05-09", "2003-05", "2003", "2003-5-9", "9 May 2003", "unknown", "", None, " 2003", "2003-13-01"]
     df = spark.createDataFrame([(d,) for d in dates], "d string")

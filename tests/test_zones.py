@@ -57,3 +57,19 @@ def test_landed_raw_zone_keeps_declared_types(spark, odd, scratch):
         assert dataset.data.schema == TABLES[name]
         assert dataset.rows == dataset.data.count() == read_table(spark, odd, name).count()
     assert_same_rows(landed["user_reviews"].data.collect(), read_table(spark, odd, "user_reviews").collect())
+
+
+def test_reports_on_ratings_share_one_pass_over_the_reviews(spark, odd, scratch):
+    raw = {name: read_table(spark, odd, name) for name in ("user_reviews", "movie_details")}
+    zones.build_transformation_zone(spark, raw, f"{scratch}/clean", f"{scratch}/quarantine")
+    shared = set()
+
+    class Store(CatalogReportStore):
+        def replace(self, table, df):
+            if "InMemoryTableScan" in df._jdf.queryExecution().executedPlan().toString():
+                shared.add(table)
+            super().replace(table, df)
+
+    zones.curated_batch_reports(spark, f"{scratch}/clean", Store(spark, f"test_{uuid.uuid4().hex[:10]}", f"{scratch}/reports"))
+    assert shared == {"spoiler_percentage", "average_rating_spoilers", "best_and_worst", "comments_by_movie", "client_profesional_ratings"}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
