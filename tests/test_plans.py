@@ -63,3 +63,10 @@ def test_reviews_are_aggregated_before_the_listing_join(spark, sf001):
 def test_shuffle_partitions_follow_data_size():
     assert shuffle_partitions_for(10 << 20, 8) == 16
     assert shuffle_partitions_for(1000 * SHUFFLE_BYTES_PER_PARTITION, 8) == 1000
+
+
+def test_pairs_of_movies_are_spread_and_joined_to_nothing(spark, sf001):
+    """They are many times more than the reviews: merged partitions or a join of the pairs would fill a task's memory."""
+    plan = plan_text(jobs.co_reviewed_movies(spark, sf001))
+    assert "Join" not in plan[:plan.index("HashAggregate")]
+    assert plan.count("REPARTITION_BY_NUM") == 2
