@@ -44,33 +44,38 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every CSV record below the header of its file, as one column ``value``.
 
     A line starts a record if an even number of quotes stands before it in its file. Quotes are summed
-    per file block, then line by line within each block; only records of several lines are grouped.
+    per file block, then line by line within each block. Only records of several lines are joined: first the
+    lines in one block, then the pieces of records that cross blocks, of which a block has two at most.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
     in_block = Window.partitionBy("file", "block").orderBy("line")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("file", "block").agg(F.sum("quotes").alias("own")).select(
+        "file", "block", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
 
-    def before_block(rows: DataFrame, count: str) -> DataFrame:
-        """Sum of ``count`` over all blocks of the file before each block."""
-        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        sums = rows.groupBy("file", "block").agg(F.sum(count).alias("own"))
-        return sums.select("file", "block", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
+    def joined(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+        pieces = F.sort_array(F.collect_list(F.struct(order, "value")))
+        return rows.groupBy("file", *keys).agg(
+            F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("value"),
+            F.max("header").alias("header"), F.max("ends").alias("ends"))
 
     so_far = F.col("before") + F.sum("quotes").over(in_block)
-    placed = lines.join(before_block(lines, "quotes"), ["file", "block"]).select(
+    placed = lines.join(before, ["file", "block"]).select(
         "file", "block", "line", "value", ((so_far - F.col("quotes")) % 2 == 0).cast("int").alias("starts"),
         (so_far % 2 == 0).alias("ends"), ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("header"))
-    whole = placed.where("starts = 1 and ends and not header").select("value")
-    parts = placed.where("starts = 0 or not ends")
-    numbered = parts.join(before_block(parts, "starts"), ["file", "block"]).withColumn(
-        "record", F.col("before") + F.sum("starts").over(in_block))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    joined = numbered.groupBy("file", "record").agg(
-        F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("value"),
-        F.max("header").alias("header")).where("not header").select("value")
-    return whole.unionAll(joined).select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("value != ''")
+    single = placed.where("starts = 1 and ends and not header").select("value")
+    # Record 0 of a block began in an earlier one.
+    numbered = placed.where("starts = 0 or not ends").withColumn("record", F.sum("starts").over(in_block))
+    # Whole records each have their own "whole"; the other pieces of a file share a NULL and are numbered along it.
+    pieces = joined(numbered, ["block", "record"], "line").withColumn(
+        "whole", F.when(F.col("ends") & (F.col("record") > 0), F.struct("block", "record")))
+    along = Window.partitionBy("file", "whole").orderBy("block", "record")
+    begun = F.sum(F.when(F.col("record") > 0, 1).otherwise(0)).over(along)
+    several = joined(pieces.withColumn("begun", begun), ["whole", "begun"], "block").where("not header").select("value")
+    return single.unionAll(several).select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("value != ''")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

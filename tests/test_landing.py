@@ -79,6 +79,28 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_csv_text_is_read_once_for_quotes_and_once_for_records(spark, scratch):
+    # A made-up review with a line break.
+    files.write_csv(spark.createDataFrame([("m/a", "c", "True", "p", "Fresh", "4", "2020-01-01", "two\nlines")], CRITIC_REVIEWS), f"{scratch}/source")
+    got = files.read_csv(spark, f"{scratch}/source", CRITIC_REVIEWS)
+    assert len(got.collect()) == 1
+    final_plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan text") == 2
+
+
+def test_csv_records_may_span_several_splits(spark, scratch):
+    # Made-up reviews of up to 3000 characters, in splits of 500 bytes.
+    texts = ["\n".join("x" * (i * k % 90) for k in range(i % 60)) + "." for i in range(150)]
+    rows = [(f"m/{i}", "c", "True", "p", "Fresh", "4", "2020-01-01", text) for i, text in enumerate(texts)]
+    files.write_csv(spark.createDataFrame(rows, CRITIC_REVIEWS).coalesce(1), f"{scratch}/source")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert_same_rows(files.read_csv(spark, f"{scratch}/source", CRITIC_REVIEWS).collect(), rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_from_other_writers(spark, scratch):
     # Made-up file with Windows line ends, a blank line, a header over two lines and no final line end.
     with open(f"{scratch}/a.csv", "w", newline="") as out:
